@@ -19,6 +19,7 @@ from loanlens.operators.current import current_rows
 from loanlens.operators.ordering import with_position
 from loanlens.operators.topk import extremes
 from loanlens.schema import CODED_INT_COLUMNS, ID, LABEL
+from loanlens.plans.sqltext import missing, present
 from loanlens.sources.sinks import (
     py_int, py_number, py_str, write_keyed, write_lines, write_single_file,
 )
@@ -69,7 +70,7 @@ def _histogram_sql(expr: str, by: str = "") -> str:
 SELECT {sel}CAST(floor(x / 10000) * 10000 AS BIGINT) AS range_start,
        CAST(floor(x / 10000) * 10000 AS BIGINT) + 10000 AS range_end,
        count(*) AS record_count
-FROM (SELECT {sel}CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END AS x FROM loan_applications)
+FROM (SELECT {sel}{present(expr)} AS x FROM loan_applications)
 GROUP BY ALL
 """
 
@@ -142,7 +143,7 @@ WITH g AS (
   SELECT sk_id_curr, name_contract_type, amt_credit, amt_income_total,
          amt_credit - amt_income_total AS gap
   FROM loan_applications
-  WHERE amt_credit - amt_income_total IS NOT NULL AND NOT isnan(amt_credit - amt_income_total))
+  WHERE NOT """ + missing("amt_credit - amt_income_total") + """)
 """
 
 CREDIT_INCOME_EXTREMES_SQL = _EXTREMES_BASE + """
@@ -262,7 +263,7 @@ SELECT sk_id_curr, daily_income,
        row_number() OVER (ORDER BY daily_income DESC, sk_id_curr) AS position
 FROM (SELECT sk_id_curr, -amt_income_total / NULLIF(days_birth, 0) AS daily_income
       FROM loan_applications
-      WHERE NOT isnan(amt_income_total) AND NOT isnan(days_birth))
+      WHERE NOT """ + missing("amt_income_total") + " AND NOT " + missing("days_birth") + """)
 WHERE daily_income > 1
 """
 
@@ -304,7 +305,7 @@ def current_default_class_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 CURRENT_DEFAULT_CLASS_COUNTS_SQL = """
 SELECT target, count(*) AS n FROM (
-  SELECT arg_max(target, (received_at, coalesce(CASE WHEN isnan(amt_credit) THEN NULL ELSE amt_credit END, -1e308), target)) AS target
+  SELECT arg_max(target, (received_at, coalesce(""" + present("amt_credit") + """, -1e308), target)) AS target
   FROM loan_applications GROUP BY sk_id_curr)
 GROUP BY target
 """
