@@ -43,12 +43,12 @@ def _offsets(sorted_df: DataFrame, size: Column) -> DataFrame:
 def _restart_per_group(df: DataFrame, total: str, step: Column,
                        groups: Sequence[str]) -> DataFrame:
     """Turn a global running total into one that restarts for every group."""
-    bases = df.groupBy(*groups).agg(F.min(F.col(total) - step).alias("_base"))
-    cond = [df[g].eqNullSafe(bases[g]) for g in groups]
+    keys = [f"_g{i}" for i in range(len(groups))]
+    bases = df.groupBy(*[F.col(g).alias(k) for g, k in zip(groups, keys)]).agg(
+        F.min(F.col(total) - step).alias("_base"))
+    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
     joined = df.join(bases, cond, "inner")
-    return joined.select(
-        *[df[c] for c in df.columns if c != total],
-        (df[total] - bases["_base"]).alias(total))
+    return joined.withColumn(total, F.col(total) - F.col("_base")).drop("_base", *keys)
 
 
 def with_position(df: DataFrame, order_by: Sequence[Column | str],
@@ -71,18 +71,27 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str],
 
 
 def with_running_total(df: DataFrame, order_by: Sequence[Column | str],
-                       weight: str, name: str,
+                       weight: str | Sequence[str], name: str | Sequence[str],
                        partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add the running sum of ``weight`` up to and including each row, in the
-    order partition_by, then order_by, restarting for every partition_by group."""
+    """Add running sums of the weight column(s) up to and including each row,
+    in the order partition_by, then order_by, restarting for every
+    partition_by group. Several weights share one sort."""
+    weights = [weight] if isinstance(weight, str) else list(weight)
+    names = [name] if isinstance(name, str) else list(name)
     keys = [F.col(g).asc_nulls_last() for g in partition_by] + [_as_col(c) for c in order_by]
     s = _sorted_checkpoint(df, keys)
-    offsets = _offsets(s, F.sum(weight))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = s.groupBy(_PART).agg(*[F.sum(w).alias(f"_size{i}") for i, w in enumerate(weights)])
+    offsets = sizes.select(_PART, *[
+        F.coalesce(F.sum(f"_size{i}").over(before), F.lit(0)).alias(f"_offset{i}")
+        for i in range(len(weights))])
     within = Window.partitionBy(_PART).orderBy(_ROW).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = (s.join(F.broadcast(offsets), _PART)
-           .withColumn(name, F.col("_offset") + F.sum(weight).over(within))
-           .drop(_ROW, _PART, "_offset"))
-    if partition_by:
-        out = _restart_per_group(out, name, F.col(weight), partition_by)
+    out = s.join(F.broadcast(offsets), _PART)
+    for i, (w, n) in enumerate(zip(weights, names)):
+        out = out.withColumn(n, F.col(f"_offset{i}") + F.sum(w).over(within))
+    out = out.drop(_ROW, _PART, *[f"_offset{i}" for i in range(len(weights))])
+    for w, n in zip(weights, names):
+        if partition_by:
+            out = _restart_per_group(out, n, F.col(w), partition_by)
     return out

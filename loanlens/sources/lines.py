@@ -63,14 +63,17 @@ def parse_vector_lines(lines: DataFrame, n_features: int = 15) -> tuple[DataFram
     all_numbers = F.forall(fields, lambda x: x.rlike(NUMBER_PATTERN))
     valid = (F.size(fields) == n_features + 1) & all_numbers
     nums = F.transform(fields, lambda x: x.try_cast("double"))
+    # Rows that will be quarantined still get a well-formed vector: Catalyst may
+    # evaluate later expressions (such as a model) before the validity filter.
+    placeholder = F.array_repeat(F.lit(0.0), n_features)
     tagged = lines.select(
-        "file", "line_no", "line",
+        "file", "line_no", "line", valid.alias("_valid"),
         F.substring_index(F.col("file"), "/", 1).alias("role"),
-        F.when(valid, F.slice(nums, 1, n_features)).alias("features"),
-        F.when(valid, F.try_element_at(nums, F.lit(-1))).alias("label"))
-    good = tagged.where(F.col("features").isNotNull()).select(
+        F.when(valid, F.slice(nums, 1, n_features)).otherwise(placeholder).alias("features"),
+        F.when(valid, F.try_element_at(nums, F.lit(-1))).otherwise(F.lit(0.0)).alias("label"))
+    good = tagged.where(F.col("_valid")).select(
         "file", "line_no", "role", "features", "label")
-    bad = tagged.where(F.col("features").isNull()).select("file", "line_no", "line")
+    bad = tagged.where(~F.col("_valid")).select("file", "line_no", "line")
     return good, bad
 
 
