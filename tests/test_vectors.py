@@ -81,3 +81,16 @@ def test_vector_tree_beats_majority(spark, sf001):
     train = parsed.where(F.col("role") == "train")
     share = train.groupBy("label").count().agg(F.max("count")).collect()[0][0] / train.count()
     assert report.accuracy >= share - 0.01
+
+
+def test_knn_loses_no_query_across_many_cells(spark):
+    rng = np.random.default_rng(5)
+    q = rng.normal(size=(700, 3))
+    t = rng.normal(size=(900, 3))
+    queries = spark.createDataFrame([(i, q[i].tolist()) for i in range(700)],
+                                    "_qid long, features array<double>")
+    train = spark.createDataFrame([(i, t[i].tolist(), float(i % 2)) for i in range(900)],
+                                  "_tid long, features array<double>, label double")
+    got = knn_join(queries.repartition(7), train.repartition(5), 3, block_rows=250, min_cells=12)
+    assert got.count() == 2100
+    assert got.select("_qid").distinct().count() == 700
