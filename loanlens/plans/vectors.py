@@ -242,3 +242,23 @@ def decision_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ["file", "line_no"]).withColumn("_all", F.lit(1))
     acc = binary_summary(preds, "label", "prediction", by=["_all"]).select("_all", "accuracy")
     return acc.join(weighted_f1(preds, "label", "prediction", by=["_all"]), "_all").drop("_all")
+
+
+def approx_knn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour-vote predictions from an inverted-file (k-means) search
+    instead of the exhaustive one, with each query's recall of its exact 10
+    nearest neighbours, so the speed/recall trade is measured, not assumed."""
+    from loanlens.operators.neighbors import approx_knn_join
+    queries, train = _sides(spark, data_dir)
+    q = queries.select("_qid", "features")
+    t = train.select("_tid", "features", "label")
+    approx = approx_knn_join(q, t, K)
+    exact = knn_join(q, t, K).select("_qid", "_tid", F.lit(1).alias("_hit"))
+    found = approx.join(exact, ["_qid", "_tid"], "left").groupBy("_qid").agg(
+        F.sum(F.coalesce("_hit", F.lit(0))).alias("_hits"))
+    n_exact = exact.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"))
+    recall = n_exact.join(found, "_qid", "left").select(
+        "_qid", (F.coalesce("_hits", F.lit(0)) / F.col("_n")).alias("recall_at_k"))
+    votes = majority_vote(approx)
+    return (queries.select("_qid", "file", "line_no").join(votes, "_qid")
+            .join(recall, "_qid").select("file", "line_no", "prediction", "score", "recall_at_k"))

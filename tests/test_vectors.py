@@ -94,3 +94,14 @@ def test_knn_loses_no_query_across_many_cells(spark):
     got = knn_join(queries.repartition(7), train.repartition(5), 3, block_rows=250, min_cells=12)
     assert got.count() == 2100
     assert got.select("_qid").distinct().count() == 700
+
+
+def test_approx_knn_recall_and_agreement(spark, sf001):
+    approx = vec.approx_knn_prediction(spark, sf001)
+    exact = vec.knn_default_prediction(spark, sf001).select(
+        "file", "line_no", F.col("prediction").alias("exact"))
+    j = approx.join(exact, ["file", "line_no"])
+    assert j.count() == exact.count()
+    row = j.agg(F.avg("recall_at_k").alias("r"),
+                F.avg((F.col("prediction") == F.col("exact")).cast("double")).alias("a")).collect()[0]
+    assert row.r >= 0.9 and row.a >= 0.97
