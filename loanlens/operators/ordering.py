@@ -3,8 +3,8 @@
 A window with no PARTITION BY sends every row to one task. Here the input is
 range-partitioned by the sort keys instead (Spark samples the keys, so a hot
 value is spread by the tie-breaking keys), each row gets its in-partition
-index, the sorted rows are checkpointed once so both uses below see the same
-partitions, and a table of per-partition sizes - one row per partition, so its
+index, the sorted rows are stored once (with that index) so both uses below
+see the same rows, and a table of per-partition sizes - one row per partition, so its
 size is bounded by the partition count - supplies the offsets.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.session import checkpoint_root
+from loanlens.session import materialize
 
 _ROW = "_row_id"
 _PART = "_part"
@@ -27,9 +27,8 @@ def _as_col(c: Column | str) -> Column:
 
 
 def _sorted_checkpoint(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*keys).withColumn(_ROW, F.monotonically_increasing_id())
-    return ordered.checkpoint(eager=True).withColumn(
+    return materialize(ordered, "ordered").withColumn(
         _PART, F.shiftright(F.col(_ROW), _LOCAL_BITS))
 
 

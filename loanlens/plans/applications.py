@@ -299,8 +299,11 @@ def current_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_default_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default counts over current applications only, one row per id."""
-    current = current_applications(spark, data_dir).select(LABEL)
-    return class_counts(current, LABEL)
+    # Versions equal in arrival, amount and label agree on the label, so only
+    # the four ordering columns need to be carried.
+    feed = read_feed(spark, data_dir).select(ID, "received_at", "amt_credit", LABEL)
+    current = current_rows(feed, ID, "received_at", "amt_credit", LABEL)
+    return class_counts(current.select(LABEL), LABEL)
 
 
 CURRENT_DEFAULT_CLASS_COUNTS_SQL = """

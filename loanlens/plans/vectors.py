@@ -187,6 +187,41 @@ def knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("k").cast("int").alias("k"), "n", "accuracy", "precision", "recall", "f1")
 
 
+_TRUTH_FOR_TESTS_SQL = f"""
+SELECT 'test/' || split_part(file, '/', -1) AS file, line_no, label AS truth FROM ({TRUTH_LABELS_SQL})
+"""
+
+KNN_K_SWEEP_SQL = f"""
+WITH nb AS ({KNN_NEIGHBORS_SQL}),
+votes AS (SELECT file, line_no, k, neighbor_label, count(*) AS n
+          FROM nb JOIN range(1, 11) r(k) ON nb.rank <= r.k GROUP BY ALL),
+pred AS (SELECT file, line_no, k, arg_min(neighbor_label, (-n, neighbor_label)) AS prediction
+         FROM votes GROUP BY ALL),
+p AS (SELECT pred.*, t.truth FROM pred JOIN ({_TRUTH_FOR_TESTS_SQL}) t USING (file, line_no)),
+c AS (SELECT k, count(*) AS n, count(*) FILTER (WHERE prediction = truth) AS ok,
+             count(*) FILTER (WHERE prediction = 1 AND truth = 1) AS tp,
+             count(*) FILTER (WHERE prediction = 1 AND truth <> 1) AS fp,
+             count(*) FILTER (WHERE prediction <> 1 AND truth = 1) AS fn
+      FROM p GROUP BY k)
+SELECT CAST(k AS INTEGER) AS k, n, ok / n AS accuracy,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1
+FROM c
+"""
+
+KNN_VOTE_TIES_SQL = f"""
+WITH nb AS ({KNN_NEIGHBORS_SQL}),
+votes AS (SELECT file, line_no, neighbor_label, count(*) AS n FROM nb GROUP BY ALL),
+tops AS (SELECT file, line_no, max(n) AS top FROM votes GROUP BY ALL),
+tied AS (SELECT v.file, v.line_no FROM votes v JOIN tops t USING (file, line_no)
+         WHERE v.n = t.top GROUP BY ALL HAVING count(*) > 1)
+SELECT (SELECT count(*) FROM ({VECTORS_SQL}) WHERE role = 'test') AS n_queries,
+       count(*) AS n_tied, count(*) FILTER (WHERE t.truth = 1) AS n_tied_positive_truth
+FROM tied LEFT JOIN ({_TRUTH_FOR_TESTS_SQL}) t USING (file, line_no)
+"""
+
+
 def knn_vote_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid test lines, those whose 10 neighbours tie for the top vote, and
     tied ones whose truth label is 1."""

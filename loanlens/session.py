@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "loanlens",
@@ -58,3 +58,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write df once as Parquet under the shared checkpoint folder and return
+    the stored copy, cutting the lineage.
+
+    Unlike ``DataFrame.checkpoint``, which computes its input once to count it
+    and again to save it, this runs the input a single time; the copy survives
+    executor loss because it lives on shared storage.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
