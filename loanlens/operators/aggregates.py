@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from loanlens.functions.columns import bin_start, is_missing, nan_to_null
 from loanlens.operators.ordering import with_position, with_running_total
+from loanlens.session import materialize
 
 
 def class_counts(df: DataFrame, label: str, name: str = "n") -> DataFrame:
@@ -143,23 +144,44 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum("n").alias("n_present"))
 
 
-def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 1000) -> DataFrame:
     """Exact median of each numeric column, ignoring null and NaN; an even
     count averages the two middle values.
 
-    Values are first counted per distinct value, then a distributed running
-    count over the sorted distinct values locates the middle, so no task ever
-    holds a whole column.
+    A quantile sketch brackets the middle of each column; values below the
+    bracket are only counted, and the distinct values inside it - about
+    6 / accuracy of the rows - are ranked with a distributed running count.
+    No task ever holds a whole column. A column whose bracket misses the
+    middle (the sketch is approximate) is ranked over all its distinct values.
     """
-    counts = _present_values(df, columns, as_double=True).groupBy(
-        "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    running = with_running_total(counts, [F.col("value")], "n", "cum",
-                                 partition_by=["column_name"])
-    totals = counts.groupBy("column_name").agg(F.sum("n").alias("n_present"))
-    j = running.join(totals, "column_name")
+    vals = _present_values(df, columns, as_double=True)
+    eps = 3.0 / accuracy
+    sketch = vals.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_present"),
+        F.percentile_approx("value", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)],
+                            accuracy).alias("_b"))
+    bounds = sketch.select("column_name", "n_present", F.col("_b")[0].alias("lo"),
+                           F.col("_b")[1].alias("hi"))
     lower = F.floor((F.col("n_present") + 1) / 2)
     upper = F.floor(F.col("n_present") / 2) + 1
-    mids = j.groupBy("column_name", "n_present").agg(
+    j = vals.join(F.broadcast(bounds), "column_name")
+    inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+    checks = j.groupBy("column_name", "n_present", "lo", "hi").agg(
+        F.count_if(F.col("value") < F.col("lo")).alias("below"),
+        F.count_if(inside).alias("n_inside"))
+    ok = (F.col("below") < lower) & (F.col("below") + F.col("n_inside") >= upper)
+    checks = materialize(checks.withColumn("ok", ok), "median-brackets")
+    bracketed = j.join(F.broadcast(checks.where("ok").select("column_name", "below")),
+                       "column_name").where(inside)
+    fallback = vals.join(F.broadcast(checks.where(~F.col("ok")).select(
+        "column_name", F.lit(0).cast("bigint").alias("below"))), "column_name")
+    chosen = bracketed.select("column_name", "value", "below").unionByName(fallback)
+    counts = chosen.groupBy("column_name", "value", "below").agg(F.count(F.lit(1)).alias("n"))
+    running = with_running_total(counts, [F.col("value")], "n", "cum",
+                                 partition_by=["column_name"])
+    ranked = running.join(F.broadcast(checks.select("column_name", "n_present")), "column_name") \
+        .withColumn("cum", F.col("cum") + F.col("below"))
+    mids = ranked.groupBy("column_name", "n_present").agg(
         F.min(F.when(F.col("cum") >= lower, F.col("value"))).alias("lo"),
         F.min(F.when(F.col("cum") >= upper, F.col("value"))).alias("hi"))
     return mids.select("column_name", ((F.col("lo") + F.col("hi")) / 2).alias("median"),

@@ -1,6 +1,7 @@
 """Global positions and running totals without a single-task window.
 
-A window with no PARTITION BY sends every row to one task. Here the input is
+A window with no PARTITION BY sends every row to one task. That is only done
+for inputs counted to be small (SMALL_ROWS). Otherwise the input is
 range-partitioned by the sort keys instead (Spark samples the keys, so a hot
 value is spread by the tie-breaking keys), each row gets its in-partition
 index, the sorted rows are stored once (with that index) so both uses below
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 
 from loanlens.session import materialize
 
+# Inputs with at most this many rows (checked by counting them) are ordered by
+# one window task; larger inputs take the distributed path below.
+SMALL_ROWS = 100_000
+
 _ROW = "_row_id"
 _PART = "_part"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
@@ -58,6 +63,9 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str],
     With partition_by the position restarts at 1 for every group. Rows equal in
     all keys get distinct positions in an arbitrary order.
     """
+    if df.count() <= SMALL_ROWS:
+        w = Window.partitionBy(*partition_by).orderBy(*[_as_col(c) for c in order_by])
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     keys = [F.col(g).asc_nulls_last() for g in partition_by] + [_as_col(c) for c in order_by]
     s = _sorted_checkpoint(df, keys)
     offsets = _offsets(s, F.count(F.lit(1)))
@@ -77,6 +85,12 @@ def with_running_total(df: DataFrame, order_by: Sequence[Column | str],
     partition_by group. Several weights share one sort."""
     weights = [weight] if isinstance(weight, str) else list(weight)
     names = [name] if isinstance(name, str) else list(name)
+    if df.count() <= SMALL_ROWS:
+        w = Window.partitionBy(*partition_by).orderBy(*[_as_col(c) for c in order_by]) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for wt, n in zip(weights, names):
+            df = df.withColumn(n, F.sum(wt).over(w))
+        return df
     keys = [F.col(g).asc_nulls_last() for g in partition_by] + [_as_col(c) for c in order_by]
     s = _sorted_checkpoint(df, keys)
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,3 +108,36 @@ def with_running_total(df: DataFrame, order_by: Sequence[Column | str],
         if partition_by:
             out = _restart_per_group(out, n, F.col(w), partition_by)
     return out
+
+
+def flag_smallest(df: DataFrame, n_take: int, proxy: Column, order_by: Sequence[Column],
+                  name: str, accuracy: int = 1000) -> DataFrame:
+    """Flag exactly the n_take rows that come first in ``order_by``.
+
+    ``proxy`` is a number that never decreases along ``order_by`` (for example a
+    hash prefix). A quantile sketch of the proxy brackets the cut; rows below
+    the bracket are taken and rows above it are not, and only the rows inside
+    it - about 6 / accuracy of the input - are ranked exactly. If the bracket
+    misses the cut (the sketch is approximate), every row is ranked instead.
+    Rows equal in every ordering key are interchangeable.
+    """
+    keyed = df.withColumn("_proxy", proxy)
+    n = keyed.count()
+    if n_take <= 0 or n_take >= n:
+        return keyed.drop("_proxy").withColumn(name, F.lit(n_take >= n and n > 0))
+    p = n_take / n
+    eps = 3.0 / accuracy
+    lo_p, hi_p = max(0.0, p - eps), min(1.0, p + eps)
+    lo, hi = keyed.agg(F.percentile_approx("_proxy", [lo_p, hi_p], accuracy)).collect()[0][0]
+    in_bracket = (F.col("_proxy") >= lo) & (F.col("_proxy") <= hi)
+    below, n_inside = keyed.agg(F.count_if(F.col("_proxy") < lo),
+                                F.count_if(in_bracket)).collect()[0]
+    inside = keyed.where(in_bracket)
+    if not (below < n_take <= below + n_inside):
+        ranked = with_position(keyed, order_by, name="_pos")
+        return ranked.withColumn(name, F.col("_pos") <= n_take).drop("_pos", "_proxy")
+    ranked = with_position(inside, order_by, name="_pos").withColumn(
+        name, F.col("_pos") + F.lit(below) <= n_take).drop("_pos")
+    rest = keyed.where((F.col("_proxy") < lo) | (F.col("_proxy") > hi)).withColumn(
+        name, F.col("_proxy") < lo)
+    return rest.unionByName(ranked).drop("_proxy")

@@ -139,3 +139,17 @@ def test_classification_report_rows(spark):
     assert set(rep) == {"0.0", "1.0", "accuracy", "macro avg", "weighted avg"}
     assert rep["0.0"].precision == 1.0 and rep["0.0"].recall == 0.5
     assert rep["accuracy"].f1 == pytest.approx(2 / 3) and rep["accuracy"].support == 3
+
+
+@pytest.mark.parametrize("accuracy", [8, 100000])
+def test_exact_median_with_ties_and_coarse_sketch(spark, accuracy):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    a = rng.integers(0, 7, size=501).astype(float)
+    b = np.concatenate([np.full(300, 2.0), rng.normal(size=200)])
+    rows = [(float(x), float(y)) for x, y in zip(a[:500], b)] + [(None, float("nan"))]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(4)
+    got = {r.column_name: (r.median, r.n_present)
+           for r in column_medians(df, ["a", "b"], accuracy=accuracy).collect()}
+    assert got["a"] == (float(np.median(a[:500])), 500)
+    assert got["b"] == (float(np.median(b)), 500)
