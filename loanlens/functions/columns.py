@@ -53,3 +53,12 @@ def squared_distance(a: Column | str, b: Column | str) -> Column:
     b = F.col(b) if isinstance(b, str) else b
     diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)
+
+
+def euclidean_checked(a: Column | str, b: Column | str) -> Column:
+    """Euclidean distance of two double arrays; arrays of different lengths
+    raise an error instead of being padded."""
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
+    return F.when(F.size(a) == F.size(b), F.sqrt(squared_distance(a, b))).otherwise(
+        F.raise_error(F.lit("vectors differ in length")))

@@ -84,3 +84,18 @@ def last_field_labels(lines: DataFrame) -> DataFrame:
     ok = F.coalesce(last.rlike(NUMBER_PATTERN), F.lit(False))
     return lines.select("file", "line_no", F.when(ok, last.try_cast("double")).alias("label")) \
         .where(F.col("label").isNotNull())
+
+
+def read_vectors(spark: SparkSession, paths: list[str] | str,
+                 n_features: int = 15) -> tuple[DataFrame, DataFrame]:
+    """Read white-space-separated feature files (features, then the label) as
+    parsed rows and a quarantine, each with file and line number."""
+    lines = read_lines(spark, paths).withColumn(
+        "file", F.regexp_extract("file", r"([^/]+/[^/]+)$", 1))
+    return parse_vector_lines(lines, n_features)
+
+
+def read_labels(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """The last field of every line of prediction or truth files as a number,
+    keyed by file and line number."""
+    return last_field_labels(read_lines(spark, paths))

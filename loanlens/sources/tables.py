@@ -51,3 +51,12 @@ def read_feed(spark: SparkSession, data_dir: str, nan_to_null: bool = False,
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any other table of the data folder, by name."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_fields(spark: SparkSession, path: str, positions: list[int],
+                schema: T.StructType | None = None) -> DataFrame:
+    """Pick columns by 0-based position (negative counts from the end) from
+    CSV files with a header. The CSV reader honours quotes and turns an empty
+    field into null, so a quoted comma never shifts the columns."""
+    df = read_table(spark, path, schema=schema, fmt="csv")
+    return df.select(*[df.columns[i] for i in positions])
