@@ -32,7 +32,10 @@ def _as_col(c: Column | str) -> Column:
 
 
 def _sorted_checkpoint(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    ordered = df.orderBy(*keys).withColumn(_ROW, F.monotonically_increasing_id())
+    # Rows equal in every key are interchangeable; a random last key lets the
+    # range partitioner spread a heavily repeated key over many partitions.
+    spread = F.rand(seed=17)
+    ordered = df.orderBy(*keys, spread).withColumn(_ROW, F.monotonically_increasing_id())
     return materialize(ordered, "ordered").withColumn(
         _PART, F.shiftright(F.col(_ROW), _LOCAL_BITS))
 

@@ -153,3 +153,17 @@ def test_exact_median_with_ties_and_coarse_sketch(spark, accuracy):
            for r in column_medians(df, ["a", "b"], accuracy=accuracy).collect()}
     assert got["a"] == (float(np.median(a[:500])), 500)
     assert got["b"] == (float(np.median(b)), 500)
+
+
+def test_positions_spread_a_hot_repeated_key(spark, monkeypatch):
+    from loanlens.operators import ordering
+    monkeypatch.setattr(ordering, "SMALL_ROWS", 10)
+    rows = [(7, "hot")] * 3000 + [(i, "x") for i in range(2000)]
+    df = spark.createDataFrame(rows, "v long, s string").repartition(6)
+    out = ordering.with_position(df, [F.col("v")])
+    got = sorted(r.position for r in out.collect())
+    assert got == list(range(1, 5001))
+    # Values 0..6 come first; the 3,001 rows with v = 7 (3,000 of them copies)
+    # take positions 8..3008 in some order.
+    tied = sorted(r.position for r in out.where("v = 7").collect())
+    assert tied == list(range(8, 3009))
