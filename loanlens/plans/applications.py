@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import nan_to_null
 from loanlens.operators.aggregates import (
     class_counts, group_share, histogram, rate_by_value, ranked_counts, text_columns,
 )
 from loanlens.operators.current import current_rows
 from loanlens.operators.ordering import with_position
+from loanlens.operators.relational import amount_gap, per_day_of_age
 from loanlens.operators.topk import extremes
 from loanlens.schema import CODED_INT_COLUMNS, ID, LABEL
 from loanlens.plans.sqltext import missing, present
@@ -113,7 +113,7 @@ INCOME_HISTOGRAM_SQL = _histogram_sql("amt_income_total")
 
 
 def _gap(df: DataFrame) -> DataFrame:
-    return df.withColumn("gap", nan_to_null(F.col("amt_credit") - F.col("amt_income_total")))
+    return amount_gap(df, "amt_credit", "amt_income_total")
 
 
 def gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def daily_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income per day of age, -income / days_birth, for rows where it exceeds 1,
     with the 1-based position from the highest value (ties by id)."""
     feed = read_feed(spark, data_dir).select(ID, "amt_income_total", "days_birth")
-    value = F.try_divide(-nan_to_null(F.col("amt_income_total")), nan_to_null(F.col("days_birth")))
+    value = per_day_of_age("amt_income_total", "days_birth")
     rows = feed.select(ID, value.alias("daily_income")).where(F.col("daily_income") > 1)
     return with_position(rows, [F.col("daily_income").desc(), F.col(ID).asc()])
 
