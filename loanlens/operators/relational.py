@@ -31,3 +31,24 @@ def attach_labels(features: DataFrame, labels: DataFrame, key: Sequence[str] | s
 def preview(df: DataFrame, order_by: Sequence[Column | str], n: int = 20) -> DataFrame:
     """The first n rows in the given order (a top-n, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def project(df: DataFrame, keep: Sequence[str | int] | None = None,
+            drop: Sequence[str | int] = (), rename: dict[str, str] | None = None) -> DataFrame:
+    """Keep, drop and rename columns, naming them or giving 0-based positions
+    (negative positions count from the end)."""
+    names = df.columns
+
+    def resolve(c: str | int) -> str:
+        return names[c] if isinstance(c, int) else c
+
+    cols = [resolve(c) for c in keep] if keep is not None else list(names)
+    dropped = {resolve(c) for c in drop}
+    rename = rename or {}
+    return df.select(*[F.col(c).alias(rename.get(c, c)) for c in cols if c not in dropped])
+
+
+def mask_labels(df: DataFrame, label: str, value: int = -1) -> DataFrame:
+    """A copy whose label is replaced by ``value``, for scoring without the
+    truth; the id columns stay so predictions can be joined back."""
+    return df.withColumn(label, F.lit(value).cast(df.schema[label].dataType))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import nan_to_null
 from loanlens.operators.aggregates import (
     class_counts, group_share, histogram, rate_by_value, ranked_counts, text_columns,
 )
@@ -340,3 +341,59 @@ SELECT column_name, value, count(*) AS n, count(*) FILTER (WHERE target = 1) AS
 FROM ({_unpivot_sql(_TEXT_COLUMNS + CODED_INT_COLUMNS, ", target")})
 GROUP BY column_name, value
 """
+
+
+AGE_BAND_YEARS = 10
+DAYS_PER_YEAR = 365.25
+# days_employed carries this value for applicants without an employer.
+NOT_EMPLOYED_DAYS = 365243
+
+
+def default_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, defaults and default rate per 10-year band of age at application
+    (age = floor(-days_birth / 365.25)); a missing, zero or positive days_birth
+    is not an age and forms the null band."""
+    feed = read_feed(spark, data_dir).select(LABEL, nan_to_null(F.col("days_birth")).alias("d"))
+    age = F.when(F.col("d") < 0, F.floor(-F.col("d") / F.lit(DAYS_PER_YEAR)))
+    start = (F.floor(age / AGE_BAND_YEARS) * AGE_BAND_YEARS).cast("int")
+    counts = feed.groupBy(start.alias("age_band_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("defaults"))
+    return counts.select("age_band_start",
+                         (F.col("age_band_start") + AGE_BAND_YEARS).alias("age_band_end"),
+                         "n", "defaults", (F.col("defaults") / F.col("n")).alias("default_rate"))
+
+
+DEFAULT_RATE_BY_AGE_BAND_SQL = """
+SELECT age_band_start, age_band_start + 10 AS age_band_end, count(*) AS n,
+       count(*) FILTER (WHERE target = 1) AS defaults,
+       count(*) FILTER (WHERE target = 1) / count(*) AS default_rate
+FROM (SELECT target,
+             CAST(floor(floor(-d / 365.25) / 10) * 10 AS INTEGER) AS age_band_start
+      FROM (SELECT target, CASE WHEN """ + missing("days_birth") + """ OR days_birth >= 0 THEN NULL
+                                ELSE days_birth END AS d FROM loan_applications))
+GROUP BY age_band_start
+"""
+
+
+def employment_placeholder_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored income type (null included): rows, rows whose days_employed
+    is the not-employed placeholder, and the default rate with and without the
+    placeholder (null where a side has no rows)."""
+    feed = read_feed(spark, data_dir)
+    flag = F.coalesce(F.col("days_employed") == NOT_EMPLOYED_DAYS, F.lit(False))
+    y = F.col(LABEL).cast("double")
+    return feed.groupBy("name_income_type").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(flag).alias("n_placeholder"),
+        F.avg(F.when(flag, y)).alias("placeholder_default_rate"),
+        F.avg(F.when(~flag, y)).alias("other_default_rate"))
+
+
+EMPLOYMENT_PLACEHOLDER_REPORT_SQL = """
+SELECT name_income_type, count(*) AS n,
+       count(*) FILTER (WHERE coalesce(days_employed = 365243, false)) AS n_placeholder,
+       avg(CASE WHEN coalesce(days_employed = 365243, false) THEN CAST(target AS DOUBLE) END)
+         AS placeholder_default_rate,
+       avg(CASE WHEN NOT coalesce(days_employed = 365243, false) THEN CAST(target AS DOUBLE) END)
+         AS other_default_rate
+FROM loan_applications GROUP BY name_income_type
+"""

@@ -167,3 +167,14 @@ def test_positions_spread_a_hot_repeated_key(spark, monkeypatch):
     # take positions 8..3008 in some order.
     tied = sorted(r.position for r in out.where("v = 7").collect())
     assert tied == list(range(8, 3009))
+
+
+def test_project_mask_and_scaling_method(spark):
+    from loanlens.operators.relational import mask_labels, project
+    df = spark.createDataFrame([(1, 2.0, "a", 0)], "id long, x double, s string, target int")
+    assert project(df, keep=[0, -1], rename={"id": "key"}).columns == ["key", "target"]
+    assert project(df, drop=["s", 1]).columns == ["id", "target"]
+    masked = mask_labels(df, "target").collect()[0]
+    assert masked.target == -1 and masked.id == 1
+    with pytest.raises(ValueError):
+        fit_scaling(df, ["x"], method="minmax")

@@ -19,6 +19,8 @@ REPORTS = [
     (app.non_default_cohort_size, app.NON_DEFAULT_COHORT_SIZE_SQL),
     (app.current_default_class_counts, app.CURRENT_DEFAULT_CLASS_COUNTS_SQL),
     (app.default_rate_by_category, app.DEFAULT_RATE_BY_CATEGORY_SQL),
+    (app.default_rate_by_age_band, app.DEFAULT_RATE_BY_AGE_BAND_SQL),
+    (app.employment_placeholder_report, app.EMPLOYMENT_PLACEHOLDER_REPORT_SQL),
 ]
 
 
