@@ -114,7 +114,7 @@ def with_running_total(df: DataFrame, order_by: Sequence[Column | str],
 
 
 def flag_smallest(df: DataFrame, n_take: int, proxy: Column, order_by: Sequence[Column],
-                  name: str, accuracy: int = 1000) -> DataFrame:
+                  name: str, accuracy: int = 1000, n_rows: int | None = None) -> DataFrame:
     """Flag exactly the n_take rows that come first in ``order_by``.
 
     ``proxy`` is a number that never decreases along ``order_by`` (for example a
@@ -125,7 +125,7 @@ def flag_smallest(df: DataFrame, n_take: int, proxy: Column, order_by: Sequence[
     Rows equal in every ordering key are interchangeable.
     """
     keyed = df.withColumn("_proxy", proxy)
-    n = keyed.count()
+    n = keyed.count() if n_rows is None else n_rows
     if n_take <= 0 or n_take >= n:
         return keyed.drop("_proxy").withColumn(name, F.lit(n_take >= n and n > 0))
     p = n_take / n
