@@ -91,3 +91,34 @@ def test_tree_job_saves_model(spark, sf0001, scratch):
     model = DecisionTreeClassificationModel.load(os.path.join(scratch, "model"))
     assert model.depth <= 5
     assert spark.read.parquet(os.path.join(scratch, "predictions")).count() > 0
+
+
+def test_knn_application_predictions_written(spark, sf0001, scratch):
+    out = os.path.join(scratch, "knn-apps")
+    preparation.write_knn_application_predictions(spark, sf0001, out)
+    preds = spark.read.parquet(out)
+    rows = preparation.prepare_train_test_sets(spark, sf0001)
+    assert preds.count() == rows.where("split = 'test'").count()
+    assert preds.where("score < 0 OR score > 1").count() == 0
+
+
+def test_unmatched_report_and_alignment_check(spark, sf001):
+    from loanlens.plans import evaluation
+    rep = {r.model: r for r in evaluation.unmatched_report(spark, sf001).collect()}
+    aligned = evaluation.align_predictions(spark, sf001)
+    for model, r in rep.items():
+        missing = aligned.where(f"model = '{model}' AND prediction IS NULL").count()
+        assert r.truth_without_prediction == missing
+    if aligned.where("NOT matched").count():
+        with pytest.raises(ValueError):
+            evaluation.check_alignment(spark, sf001)
+
+
+def test_schema_check_fails_on_missing_column(spark):
+    from loanlens.plans.profiling import compare_columns
+    dictionary = spark.createDataFrame([(1, "SK_ID_CURR"), (2, " Target "), (3, "AMT_CREDIT")],
+                                       "col_no int, column_name string")
+    got = {r.column_name: r.status for r in
+           compare_columns(spark, ["sk_id_curr", "TARGET", "received_at"], dictionary).collect()}
+    assert got == {"sk_id_curr": "ok", "target": "ok", "amt_credit": "missing",
+                   "received_at": "undocumented"}
