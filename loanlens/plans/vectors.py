@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.metrics import binary_summary, weighted_f1
-from loanlens.operators.neighbors import knn_join, majority_vote, votes_for_each_k
+from loanlens.operators.neighbors import (
+    approx_knn_join, knn_join, majority_vote, votes_for_each_k,
+)
 from loanlens.operators.ordering import with_position
 from loanlens.operators.tree import tree_fit, tree_predict
 from loanlens.sources.lines import last_field_labels
@@ -283,7 +285,6 @@ def approx_knn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour-vote predictions from an inverted-file (k-means) search
     instead of the exhaustive one, with each query's recall of its exact 10
     nearest neighbours, so the speed/recall trade is measured, not assumed."""
-    from loanlens.operators.neighbors import approx_knn_join
     queries, train = _sides(spark, data_dir)
     q = queries.select("_qid", "features")
     t = train.select("_tid", "features", "label")
