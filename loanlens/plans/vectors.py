@@ -265,7 +265,8 @@ def decision_tree_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a depth-5 Gini tree on valid training lines and predict every valid
     truth line: prediction and probability of label 1."""
     parsed = parse_vector_lines(spark, data_dir)
-    model = tree_fit(parsed.where(F.col("role") == "train"), "features", "label")
+    model = tree_fit(parsed.where(F.col("role") == "train"), "features", "label",
+                     stable_key=["file", "line_no"])
     held_out = parsed.where(F.col("role") == "truth")
     return tree_predict(model, held_out, "features", ["file", "line_no"])
 
