@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -60,6 +61,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
+# Folders this process wrote with ``materialize``; only these are ever removed.
+_MATERIALIZED: list[tuple[SparkSession, str]] = []
+
+
+def release_materialized() -> None:
+    """Remove the intermediate folders this process stored with
+    ``materialize``. DataFrames read from them must not be used afterwards.
+    Runs automatically when the Python process exits."""
+    while _MATERIALIZED:
+        spark, path = _MATERIALIZED.pop()
+        try:
+            jvm = spark.sparkContext._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        except Exception:
+            continue
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write df once as Parquet under the shared checkpoint folder and return
     the stored copy, cutting the lineage.
@@ -70,5 +89,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if not _MATERIALIZED:
+        atexit.register(release_materialized)
+    _MATERIALIZED.append((spark, path))
     df.write.parquet(path)
     return spark.read.parquet(path)

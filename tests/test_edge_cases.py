@@ -178,3 +178,14 @@ def test_project_mask_and_scaling_method(spark):
     assert masked.target == -1 and masked.id == 1
     with pytest.raises(ValueError):
         fit_scaling(df, ["x"], method="minmax")
+
+
+def test_materialized_folders_are_released(spark):
+    import os
+    from loanlens.session import materialize, release_materialized
+    stored = materialize(spark.range(10), "release-check")
+    path = stored.inputFiles()[0].replace("file://", "").replace("file:", "")
+    folder = os.path.dirname(path)
+    assert os.path.isdir(folder) and stored.count() == 10
+    release_materialized()
+    assert not os.path.exists(folder)
