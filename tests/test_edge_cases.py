@@ -189,3 +189,27 @@ def test_materialized_folders_are_released(spark):
     assert os.path.isdir(folder) and stored.count() == 10
     release_materialized()
     assert not os.path.exists(folder)
+
+
+def test_unseen_text_values_take_the_extra_code(spark):
+    from loanlens.operators.features import encode
+    codes = fit_codes(spark.createDataFrame([("a",), ("b",)], "s string"), ["s"])
+    rows = spark.createDataFrame([("a",), ("b",), ("zz",), (None,)], "s string")
+    got = sorted((r.s is None, r.s) for r in encode(rows, codes, ["s"], {"s": 2}).collect())
+    assert got == [(False, 0.0), (False, 1.0), (False, 2.0), (True, None)]
+
+
+def test_approx_knn_splits_a_hot_cluster(spark):
+    import numpy as np
+    from loanlens.operators.neighbors import approx_knn_join
+    rng = np.random.default_rng(2)
+    # A third of the training rows sit on one point, so one cluster is hot.
+    t = np.vstack([np.zeros((300, 3)), rng.normal(size=(600, 3))])
+    q = rng.normal(size=(50, 3))
+    train = spark.createDataFrame([(i, t[i].tolist(), float(i % 2)) for i in range(900)],
+                                  "_tid long, features array<double>, label double")
+    queries = spark.createDataFrame([(i, q[i].tolist()) for i in range(50)],
+                                    "_qid long, features array<double>")
+    got = approx_knn_join(queries, train, 5, n_clusters=6, n_probe=2, block_rows=60)
+    assert got.select("_qid").distinct().count() == 50
+    assert got.groupBy("_qid").count().where("count <> 5").count() == 0
