@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window as W, functions as F
+from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from loanlens.llm.components import connected_components
 from loanlens.llm.spans import mix, shingle_sets
@@ -74,19 +74,21 @@ def _members(docs: DataFrame, id_col: str, text_col: str, size: int, percent: in
     """Every row's id, text hash, set size and the node that labels its component."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     levels = _commonness(rows, size)
+    profile = _profile(levels, size, percent)
     profiles = materialize(
-        rows.select("id", F.xxhash64("text").alias("text_hash"), _profile(levels, size, percent)("text").alias("p"))
-        .select("id", "text_hash", "p.*"), "profiles")
-    nodes = (profiles.where("n > 0").groupBy("node")
-             .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "need", "typical", "prefix"))))
+        rows.select("id", F.xxhash64("text").alias("text_hash"), profile("text").alias("p"))
+        .select("id", "text_hash", "p.n", "p.node"), "profiles")
+    nodes = (rows.select(profile("text").alias("p")).select("p.*").where("n > 0").groupBy("node")
+             .agg(*(F.first(c).alias(c) for c in ("n", "need", "typical", "prefix"))))
     postings = materialize(_shared_postings(nodes, levels), "postings")
-    sets = materialize(_involved_sets(rows, postings, size), "sets")
+    first = profiles.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))
+    first = materialize(first.select("node", _mark("id").alias("mark")), "representatives")
 
-    links = materialize(_verify(_hub_pairs(postings, percent), sets, percent), "hub-links")
+    links = materialize(_verify(_hub_pairs(postings, percent), rows, first, size, percent), "links")
     parts = connected_components(links)
-    rest = _verify(_pairs_between(postings, parts, percent), sets, percent)
+    rest = _verify(_pairs_between(postings, parts, percent), rows, first, size, percent)
     parts = materialize(connected_components(links.union(rest)), "components")
-    return (profiles.select("id", "text_hash", "n", "node").join(parts, "node", "left")
+    return (profiles.join(parts, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
 
 
@@ -128,9 +130,9 @@ def _identity(own: np.ndarray) -> int:
 def _profile(levels: np.ndarray, size: int, percent: int):
     """The set's size, identity and prefix for each text."""
     kind = pa.struct([("n", pa.int64()), ("node", pa.int64()), ("need", pa.int32()),
-                      ("typical", pa.float32()), ("prefix", pa.binary())])
+                      ("typical", pa.int32()), ("prefix", pa.binary())])
 
-    @F.arrow_udf("n long, node long, need int, typical float, prefix binary")
+    @F.arrow_udf("n long, node long, need int, typical int, prefix binary")
     def profile(texts: pa.Array) -> pa.Array:
         out = []
         for own in shingle_sets(texts, size):
@@ -147,7 +149,7 @@ def _profile(levels: np.ndarray, size: int, percent: int):
             reach = others[base + wanted - 1]
             need = 1 + int(np.argmin(wanted + reach * (1 + VERIFY_COST / wanted)))
             out.append({"n": n, "node": _identity(own), "need": need,
-                        "typical": float(level.mean()), "prefix": ordered[:base + need].tobytes()})
+                        "typical": int(level.mean()), "prefix": ordered[:base + need].tobytes()})
         return pa.array(out, kind)
 
     return profile
@@ -169,7 +171,7 @@ def _shared_postings(nodes: DataFrame, levels: np.ndarray) -> DataFrame:
                     continue
                 tokens = np.concatenate(lists)
                 repeat = np.repeat(np.arange(len(lists)), sizes)
-                columns = {c: part.column(c).to_numpy()[repeat] for c in ("node", "id_hash", "n", "need", "typical")}
+                columns = {c: part.column(c).to_numpy()[repeat] for c in ("node", "n", "need", "typical")}
                 spread = 1 + (np.exp2(levels[_slot(tokens)] / 8.0) / HOT_TOKEN).astype(np.int64)
                 salt = np.where(spread > 1, 1 + np.abs(columns["node"]) % spread, 0)
                 place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -178,11 +180,9 @@ def _shared_postings(nodes: DataFrame, levels: np.ndarray) -> DataFrame:
                     "place": place.astype(np.int32)}, schema=schema)
 
     schema = pa.schema([("token", pa.int64()), ("salt", pa.int32()), ("node", pa.int64()),
-                        ("id_hash", pa.int32()), ("n", pa.int32()), ("need", pa.int32()),
-                        ("typical", pa.float32()), ("place", pa.int32())])
-    flat = (nodes.select("node", F.pmod(F.xxhash64("id"), F.lit(MARKS)).cast("int").alias("id_hash"),
-                         F.col("n").cast("int").alias("n"), "need", "typical", "prefix")
-            .mapInArrow(explode, "token long, salt int, node long, id_hash int, n int, need int, typical float, place int"))
+                        ("n", pa.int32()), ("need", pa.int32()), ("typical", pa.int32()), ("place", pa.int32())])
+    flat = (nodes.select("node", F.col("n").cast("int").alias("n"), "need", "typical", "prefix")
+            .mapInArrow(explode, "token long, salt int, node long, n int, need int, typical int, place int"))
     group = W.partitionBy("token", "salt").orderBy(F.desc("typical"), "node")
     return (flat.withColumn("hub", F.first("node").over(group))
             .withColumn("follower", F.lead("node").over(group))
@@ -237,15 +237,18 @@ def _pairs_between(postings: DataFrame, parts: DataFrame, percent: int) -> DataF
                    & _may_link(percent)))
 
 
-def _involved_sets(rows: DataFrame, postings: DataFrame, size: int) -> DataFrame:
-    """Shingle sets of the documents that share a prefix token with another.
+def _mark(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(MARKS)).cast("int")
 
-    A bit table of fixed size picks their rows during the scan, so texts are not
+
+def _sets_of(wanted: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """Shingle sets of the wanted nodes, read again from their documents' texts.
+
+    A bit table of fixed size picks the rows during the scan, so texts are not
     shuffled; rows it lets through by chance only add sets that no pair uses.
     """
-    words = (postings.select("id_hash").distinct()
-             .groupBy(F.floor(F.col("id_hash") / 32).alias("word"))
-             .agg(F.expr("sum(shiftleft(1L, id_hash % 32)) as bits")).toPandas())
+    words = (wanted.groupBy(F.expr("mark div 32").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, mark % 32)) as bits")).toPandas())
     marks = np.zeros(MARKS // 32, np.uint32)
     marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
     shared = rows.sparkSession.sparkContext.broadcast(marks)
@@ -255,29 +258,29 @@ def _involved_sets(rows: DataFrame, postings: DataFrame, size: int) -> DataFrame
             at = batch.column(0).to_numpy()
             batch = batch.filter(pa.array((shared.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1))
             for first in range(0, batch.num_rows, 256):
-                own = list(shingle_sets(batch.column(1).slice(first, 256), size))
-                own = [x for x in own if len(x)]
+                own = [x for x in shingle_sets(batch.column(1).slice(first, 256), size) if len(x)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_identity(x) for x in own], pa.int64()), pa.array([x.tobytes() for x in own], pa.binary())], ["node", "tokens"])
+                    [pa.array([_identity(x) for x in own], pa.int64()),
+                     pa.array([x.tobytes() for x in own], pa.binary())], ["node", "tokens"])
 
-    return (rows.select(F.pmod(F.xxhash64("id"), F.lit(MARKS)).cast("int").alias("at"), "text")
-            .mapInArrow(pick, "node long, tokens binary"))
+    return rows.select(_mark("id").alias("at"), "text").mapInArrow(pick, "node long, tokens binary")
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, rows: DataFrame, first: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs whose whole sets overlap enough."""
-    @F.arrow_udf("boolean")
     def overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
         out = np.zeros(len(left), bool)
         for i in range(len(left)):
-            a, b = (np.frombuffer(x[i].as_buffer(), np.uint64) for x in (left, right))
-            both = np.concatenate((a, b))
+            both = np.concatenate([np.frombuffer(x[i].as_buffer(), np.uint64) for x in (left, right)])
             both.sort()
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             out[i] = 100 * shared >= percent * (len(both) - shared)
         return pa.array(out)
 
+    pairs = materialize(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
+    sets = materialize(_sets_of(wanted, rows, size), "sets")
     left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
     right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(overlaps("a_tokens", "b_tokens")).select("a", "b").distinct())
+            .where(F.arrow_udf(overlaps, "boolean")("a_tokens", "b_tokens")).select("a", "b").distinct())
