@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loanlens.llm import mixing, ngram_join, packing, quality_rules, secrets
+from loanlens.llm import language, mixing, ngram_join, packing, quality_model, quality_rules, secrets
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -51,3 +51,25 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("s", lambda x: x["kind"] != "random")
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
                         F.sha2(line(base), 256).alias("base_sha256"), line("s").alias("spans"))
+
+
+def _fold(id_col: str, folds: int) -> Column:
+    """A stable fold number of an id."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", _fold("doc_id", 4) == 2)
+    model = language.train(docs.where("not held_out"))
+    return (docs.select("doc_id", "held_out", language.identify("text", model).alias("p"))
+            .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learned from four fifths of the labels."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").where(_fold("doc_id", 5) != 0)
+    model = quality_model.train(docs, labels)
+    scored = docs.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), quality_model.score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
