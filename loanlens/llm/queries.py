@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loanlens.llm import language, mixing, ngram_join, packing, quality_model, quality_rules, secrets
+from loanlens.llm import (
+    language, mixing, ngram_join, packing, quality_model, quality_rules, secrets, url_filter, vector_search, warc,
+)
+from loanlens.session import materialize, scratch_path
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,3 +76,37 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.train(docs, labels)
     scored = docs.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), quality_model.score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read(spark, folder, "embeddings")
+    index = vector_search.build_index(vectors)
+    found = vector_search.search(index, vectors.where("vec_id % 20 = 0"))
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+#: Host, path prefix and verdict of the address rules.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page is allowed, by its address or an alias of it."""
+    pages = read(spark, folder, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    links = materialize(url_filter.links_in(pages), "links")
+    return url_filter.judge(pages, rules, links).select("page_id", "host", "path", "rule", "verdict", "aliased")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and describe what the archives hold."""
+    files = warc.write_archives(read(spark, folder, "pages"), scratch_path(spark, "warc"))
+    return warc.summarise(warc.read_chunks(files, with_data=False)).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
