@@ -77,18 +77,18 @@ def _members(docs: DataFrame, id_col: str, text_col: str, size: int, percent: in
     profile = _profile(levels, size, percent)
     profiles = materialize(
         rows.select("id", F.xxhash64("text").alias("text_hash"), profile("text").alias("p"))
-        .select("id", "text_hash", "p.n", "p.node"), "profiles")
+        .select("id", "text_hash", "p.n", "p.node", "p.sketch"), "profiles")
     nodes = (rows.select(profile("text").alias("p")).select("p.*").where("n > 0").groupBy("node")
              .agg(*(F.first(c).alias(c) for c in ("n", "need", "typical", "prefix"))))
     postings = materialize(_shared_postings(nodes, levels), "postings")
-    first = profiles.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))
-    first = materialize(first.select("node", _mark("id").alias("mark")), "representatives")
+    first = profiles.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
+    first = materialize(first.select("node", _mark("id").alias("mark"), "sketch"), "representatives")
 
     links = materialize(_verify(_hub_pairs(postings, percent), rows, first, size, percent), "links")
     parts = connected_components(links)
     rest = _verify(_pairs_between(postings, parts, percent), rows, first, size, percent)
     parts = materialize(connected_components(links.union(rest)), "components")
-    return (profiles.join(parts, "node", "left")
+    return (profiles.drop("sketch").join(parts, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
 
 
@@ -127,12 +127,29 @@ def _identity(own: np.ndarray) -> int:
     return int(mix(np.array([folded])).view(np.int64)[0])
 
 
+def _sketch(own: np.ndarray) -> bytes:
+    """How many shingles fall into each of a power of two of buckets, two to four on average."""
+    width = 1 << max(4, len(own).bit_length() - 2)
+    counts = np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _most_shared(a: np.ndarray, b: np.ndarray) -> float:
+    """No two sets with these sketches share more shingles than this."""
+    if max(a.max(), b.max()) == 255:
+        return np.inf
+    a, b = a.astype(np.int64), b.astype(np.int64)
+    while len(a) != len(b):
+        a, b = (x if len(x) == min(len(a), len(b)) else x.reshape(2, -1).sum(axis=0) for x in (a, b))
+    return np.minimum(a, b).sum()
+
+
 def _profile(levels: np.ndarray, size: int, percent: int):
     """The set's size, identity and prefix for each text."""
     kind = pa.struct([("n", pa.int64()), ("node", pa.int64()), ("need", pa.int32()),
-                      ("typical", pa.int32()), ("prefix", pa.binary())])
+                      ("typical", pa.int32()), ("prefix", pa.binary()), ("sketch", pa.binary())])
 
-    @F.arrow_udf("n long, node long, need int, typical int, prefix binary")
+    @F.arrow_udf("n long, node long, need int, typical int, prefix binary, sketch binary")
     def profile(texts: pa.Array) -> pa.Array:
         out = []
         for own in shingle_sets(texts, size):
@@ -149,7 +166,7 @@ def _profile(levels: np.ndarray, size: int, percent: int):
             reach = others[base + wanted - 1]
             need = 1 + int(np.argmin(wanted + reach * (1 + VERIFY_COST / wanted)))
             out.append({"n": n, "node": _identity(own), "need": need,
-                        "typical": int(level.mean()), "prefix": ordered[:base + need].tobytes()})
+                        "typical": int(level.mean()), "prefix": ordered[:base + need].tobytes(), "sketch": _sketch(own)})
         return pa.array(out, kind)
 
     return profile
@@ -267,20 +284,31 @@ def _sets_of(wanted: DataFrame, rows: DataFrame, size: int) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, rows: DataFrame, first: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keep the pairs whose whole sets overlap enough."""
+    """Keep the pairs whose whole sets overlap enough.
+
+    Small sketches bound the overlap from above, so most pairs that only share a
+    passage are settled before any whole set is read.
+    """
+    def arrays(columns, kind):
+        return ([np.frombuffer(x.as_buffer(), kind) for x in row] for row in zip(*columns))
+
+    def may_overlap(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([bool((100 + percent) * _most_shared(a, b) >= percent * (a.sum(dtype=int) + b.sum(dtype=int)))
+                         for a, b in arrays((left, right), np.uint8)], pa.bool_())
+
     def overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = np.zeros(len(left), bool)
-        for i in range(len(left)):
-            both = np.concatenate([np.frombuffer(x[i].as_buffer(), np.uint64) for x in (left, right)])
+        out = []
+        for both in map(np.concatenate, arrays((left, right), np.uint64)):
             both.sort()
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            out[i] = 100 * shared >= percent * (len(both) - shared)
-        return pa.array(out)
+            out.append(100 * shared >= percent * (len(both) - shared))
+        return pa.array(out, pa.bool_())
+
+    def beside(pairs: DataFrame, table: DataFrame, column: str, test) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(table.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}")), end)
+        return pairs.where(F.arrow_udf(test, "boolean")(f"a_{column}", f"b_{column}")).select("a", "b").distinct()
 
-    pairs = materialize(pairs, "pairs")
+    pairs = materialize(beside(pairs, first, "sketch", may_overlap), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
-    sets = materialize(_sets_of(wanted, rows, size), "sets")
-    left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
-    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(F.arrow_udf(overlaps, "boolean")("a_tokens", "b_tokens")).select("a", "b").distinct())
+    return beside(pairs, materialize(_sets_of(wanted, rows, size), "sets"), "tokens", overlaps)

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,46 +29,21 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 6
-#: Distinct words whose token ids a task remembers.
-REMEMBERED = 400_000
 
-_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Where the vocabulary splits a text before merging bytes.
+_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 _PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
     T.StructField("length", T.IntegerType()), T.StructField("ids_crc32", T.LongType())]))
 
 
-class WordEncoder:
-    """Byte-level BPE ids of whole texts, remembering frequent words.
+def byte_bpe(rank_file: bytes) -> Callable[[str], list[int]]:
+    """The encoder of a vocabulary given as lines of a base64 token and its rank.
 
-    The vocabulary never joins a space to the text before it, so a text splits
-    before every space that follows no other white space, and each part can be
-    encoded by itself. Texts with longer runs of white space are encoded whole.
+    Strings that name special tokens are ordinary text.
     """
-
-    def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
-        self._encode = tiktoken.Encoding(
-            "byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
-        if any(not w or w[0].isspace() for w in rest):
-            return self._fresh(text)
-        known = self._known
-        found = list(map(known.get, rest))
-        if None in found:
-            for i, ids in enumerate(found):
-                if ids is None:
-                    found[i] = ids = self._fresh(" " + rest[i])
-                    if len(known) < REMEMBERED:
-                        known[rest[i]] = ids
-        return self._fresh(first) + b"".join(found)
-
-    def _fresh(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+    return tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048,
@@ -84,15 +60,16 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048,
     shared = docs.sparkSession.sparkContext.broadcast(bytes(ranks))
 
     def cut(parts):
-        encoder = WordEncoder(shared.value)
+        encode = byte_bpe(shared.value)
         for texts in parts:
             rows = []
             for text in texts:
-                ids = encoder.ids(text.as_py() or "") + int(end_id).to_bytes(4, "little")
-                n = len(ids) // 4
+                ids = array("I", encode(text.as_py() or ""))
+                ids.append(end_id)
+                n = len(ids)
                 ends = list(range(n, 0, -capacity))[::-1]
                 rows.append([{"piece": i, "start": start, "length": end - start,
-                              "ids_crc32": zlib.crc32(ids[4 * start:4 * end])}
+                              "ids_crc32": zlib.crc32(ids[start:end])}
                              for i, (start, end) in enumerate(zip([0, *ends[:-1]], ends))])
             yield pa.array(rows, pa.list_(pa.struct([
                 ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()), ("ids_crc32", pa.int64())])))
