@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.columns import bin_start, is_missing, nan_to_null
-from loanlens.operators.ordering import with_position, with_running_total
+from loanlens.operators.ordering import rank_domain, with_running_total
 from loanlens.session import materialize
 
 
@@ -24,13 +24,12 @@ def class_counts(df: DataFrame, label: str, name: str = "n") -> DataFrame:
 
 
 def ranked_counts(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
-    """Rows per stored key value, with its 1-based position by count descending,
-    then key ascending in binary order, null last."""
+    """Rows per stored value of a key with a fixed domain, with its 1-based
+    position by count descending, then key ascending in binary order, null last."""
     alias = alias or key
     counts = df.groupBy(F.col(key).alias(alias)).agg(F.count(F.lit(1)).alias("n"))
-    ranked = with_position(counts, [F.col("n").desc(), F.col(alias).asc_nulls_last()])
-    return ranked.select(alias, "n", F.col("position").cast("int").alias("position")) \
-        .orderBy("position")
+    ranked = rank_domain(counts, [F.col("n").desc(), F.col(alias).asc_nulls_last()])
+    return ranked.select(alias, "n", "position").orderBy("position")
 
 
 def histogram(df: DataFrame, value: Column | str, width: int,
@@ -83,8 +82,8 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per stored value of each listed column, null included, and the
     value's share of all rows."""
     counts = rate_by_value(df, columns, F.lit(0)).drop("hits", "rate")
-    total = F.sum("n").over(Window.partitionBy("column_name"))
-    return counts.withColumn("share", F.col("n") / total)
+    total = df.agg(F.count(F.lit(1)).alias("_total"))  # a single row
+    return counts.join(F.broadcast(total)).withColumn("share", F.col("n") / F.col("_total")).drop("_total")
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -148,11 +147,12 @@ def column_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 1000)
     """Exact median of each numeric column, ignoring null and NaN; an even
     count averages the two middle values.
 
-    A quantile sketch brackets the middle of each column; values below the
-    bracket are only counted, and the distinct values inside it - about
-    6 / accuracy of the rows - are ranked with a distributed running count.
-    No task ever holds a whole column. A column whose bracket misses the
-    middle (the sketch is approximate) is ranked over all its distinct values.
+    A quantile sketch brackets the middle of each column. The brackets are
+    stored before use, because a sketch evaluated again may merge in another
+    order and differ. One more pass counts the values below the bracket and the
+    distinct values inside it - about 6 / accuracy of the rows - which a
+    distributed running count then ranks. No task ever holds a whole column. A
+    column whose bracket misses the middle is ranked over all distinct values.
     """
     vals = _present_values(df, columns, as_double=True)
     eps = 3.0 / accuracy
@@ -160,26 +160,34 @@ def column_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 1000)
         F.count(F.lit(1)).alias("n_present"),
         F.percentile_approx("value", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)],
                             accuracy).alias("_b"))
-    bounds = sketch.select("column_name", "n_present", F.col("_b")[0].alias("lo"),
-                           F.col("_b")[1].alias("hi"))
+    bounds = materialize(sketch.select("column_name", "n_present", F.col("_b")[0].alias("lo"),
+                                       F.col("_b")[1].alias("hi")), "median-brackets")
+    return _medians_within(vals, bounds)
+
+
+def _medians_within(vals: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Exact medians of (column_name, value) rows, given stored brackets."""
     lower = F.floor((F.col("n_present") + 1) / 2)
     upper = F.floor(F.col("n_present") / 2) + 1
-    j = vals.join(F.broadcast(bounds), "column_name")
     inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    checks = j.groupBy("column_name", "n_present", "lo", "hi").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("below"),
-        F.count_if(inside).alias("n_inside"))
+    side = F.when(F.col("value") < F.col("lo"), "below").when(inside, "inside").otherwise("above")
+    counted = materialize(
+        vals.join(F.broadcast(bounds), "column_name")
+        .groupBy("column_name", "n_present", side.alias("side"), F.when(inside, F.col("value")).alias("value"))
+        .agg(F.count(F.lit(1)).alias("n")), "median-counts")
+    checks = counted.groupBy("column_name", "n_present").agg(
+        F.sum(F.when(F.col("side") == "below", F.col("n")).otherwise(0)).alias("below"),
+        F.sum(F.when(F.col("side") == "inside", F.col("n")).otherwise(0)).alias("n_inside"))
     ok = (F.col("below") < lower) & (F.col("below") + F.col("n_inside") >= upper)
-    checks = materialize(checks.withColumn("ok", ok), "median-brackets")
-    bracketed = j.join(F.broadcast(checks.where("ok").select("column_name", "below")),
-                       "column_name").where(inside)
-    fallback = vals.join(F.broadcast(checks.where(~F.col("ok")).select(
-        "column_name", F.lit(0).cast("bigint").alias("below"))), "column_name")
-    chosen = bracketed.select("column_name", "value", "below").unionByName(fallback)
-    counts = chosen.groupBy("column_name", "value", "below").agg(F.count(F.lit(1)).alias("n"))
-    running = with_running_total(counts, [F.col("value")], "n", "cum",
-                                 partition_by=["column_name"])
-    ranked = running.join(F.broadcast(checks.select("column_name", "n_present")), "column_name") \
+    checks = materialize(checks.withColumn("ok", ok), "median-checks")  # one row per column
+    chosen = counted.where(F.col("side") == "inside").join(
+        F.broadcast(checks.where("ok").select("column_name", "below")), "column_name")
+    if not checks.where("not ok").isEmpty():
+        missed = checks.where("not ok").select("column_name", "n_present", F.lit(0).cast("bigint").alias("below"))
+        chosen = chosen.drop("side").unionByName(
+            vals.join(F.broadcast(missed), "column_name")
+            .groupBy("column_name", "n_present", "value", "below").agg(F.count(F.lit(1)).alias("n")))
+    ranked = with_running_total(chosen, [F.col("value")], "n", "cum", partition_by=["column_name"]) \
         .withColumn("cum", F.col("cum") + F.col("below"))
     mids = ranked.groupBy("column_name", "n_present").agg(
         F.min(F.when(F.col("cum") >= lower, F.col("value"))).alias("lo"),

@@ -1,12 +1,13 @@
 """Global positions and running totals without a single-task window.
 
-A window with no PARTITION BY sends every row to one task. That is only done
-for inputs counted to be small (SMALL_ROWS). Otherwise the input is
+A window with no PARTITION BY sends every row to one task. Here the input is
 range-partitioned by the sort keys instead (Spark samples the keys, so a hot
 value is spread by the tie-breaking keys), each row gets its in-partition
 index, the sorted rows are stored once (with that index) so both uses below
 see the same rows, and a table of per-partition sizes - one row per partition, so its
-size is bounded by the partition count - supplies the offsets.
+size is bounded by the partition count - supplies the offsets. Inputs of every
+size take this path; only ``rank_domain`` uses a plain window, for tables with
+one row per value of a fixed domain.
 """
 
 from __future__ import annotations
@@ -18,10 +19,6 @@ from pyspark.sql import functions as F
 
 from loanlens.session import materialize
 
-# Inputs with at most this many rows (checked by counting them) are ordered by
-# one window task; larger inputs take the distributed path below.
-SMALL_ROWS = 100_000
-
 _ROW = "_row_id"
 _PART = "_part"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
@@ -58,6 +55,13 @@ def _restart_per_group(df: DataFrame, total: str, step: Column,
     return joined.withColumn(total, F.col(total) - F.col("_base")).drop("_base", *keys)
 
 
+def rank_domain(df: DataFrame, order_by: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Add a 1-based position to a table with one row per value of a fixed
+    domain, such as weekdays, by a plain window in one task."""
+    w = Window.orderBy(*[_as_col(c) for c in order_by])
+    return df.withColumn(name, F.row_number().over(w))
+
+
 def with_position(df: DataFrame, order_by: Sequence[Column | str],
                   name: str = "position",
                   partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,9 +70,6 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str],
     With partition_by the position restarts at 1 for every group. Rows equal in
     all keys get distinct positions in an arbitrary order.
     """
-    if df.count() <= SMALL_ROWS:
-        w = Window.partitionBy(*partition_by).orderBy(*[_as_col(c) for c in order_by])
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     keys = [F.col(g).asc_nulls_last() for g in partition_by] + [_as_col(c) for c in order_by]
     s = _sorted_checkpoint(df, keys)
     offsets = _offsets(s, F.count(F.lit(1)))
@@ -88,12 +89,6 @@ def with_running_total(df: DataFrame, order_by: Sequence[Column | str],
     partition_by group. Several weights share one sort."""
     weights = [weight] if isinstance(weight, str) else list(weight)
     names = [name] if isinstance(name, str) else list(name)
-    if df.count() <= SMALL_ROWS:
-        w = Window.partitionBy(*partition_by).orderBy(*[_as_col(c) for c in order_by]) \
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for wt, n in zip(weights, names):
-            df = df.withColumn(n, F.sum(wt).over(w))
-        return df
     keys = [F.col(g).asc_nulls_last() for g in partition_by] + [_as_col(c) for c in order_by]
     s = _sorted_checkpoint(df, keys)
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -170,8 +170,7 @@ def write_credit_income_extremes(spark: SparkSession, data_dir: str, out_dir: st
                         py_number(F.col("amt_income_total")),
                         py_number(F.col("gap"))).alias("value"))
     blank = spark.createDataFrame([(1, 0, "")], "_block int, position int, value string")
-    ordered = lines.unionByName(blank).orderBy("_block", "position").select("value")
-    write_single_file(ordered, out_dir)
+    write_single_file(lines.unionByName(blank), out_dir, "value", ["_block", "position"])
 
 
 def gap_extremes_by_contract_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,11 +290,11 @@ FROM loan_applications
 """
 
 
-def current_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_applications(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """One row per application id: the latest delivered version (ties by the
     greater credit amount, missing lowest, then the greater label), with all
-    its columns and n_versions, the rows delivered for the id."""
-    return current_rows(read_feed(spark, data_dir), ID, "received_at", "amt_credit", LABEL)
+    its columns (or those named) and n_versions, the rows delivered for the id."""
+    return current_rows(read_feed(spark, data_dir), ID, "received_at", "amt_credit", LABEL, columns)
 
 
 def current_default_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

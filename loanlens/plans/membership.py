@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanlens.operators.ordering import with_position
 from loanlens.operators.setops import merge_distinct
 from loanlens.sources.lines import parse_member_lines as parse_lines
-from loanlens.sources.lines import read_lines
+from loanlens.sources.lines import read_unnumbered_lines
 from loanlens.sources.sinks import write_single_file
 from loanlens.sources.tables import read_named
 
@@ -45,8 +45,7 @@ FROM (SELECT DISTINCT line FROM member_lines)
 def merge_list_files(spark: SparkSession, paths: list[str], out_dir: str) -> None:
     """Merge any number of list files (or folders of them) into one file of
     distinct lines in byte order, without trailing tabs."""
-    merged = merged_list(read_lines(spark, paths)).orderBy("position")
-    write_single_file(merged.select(F.col("line").alias("value")), out_dir)
+    write_single_file(merged_list(read_unnumbered_lines(spark, paths)), out_dir, "line", ["position"])
 
 
 def parse_member_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from loanlens.operators.aggregates import (
 )
 from loanlens.schema import CONTACT_FLAGS, DOCUMENT_FLAGS, FEED_COLUMNS, ID, LABEL, NUMERIC_FEATURES
 from loanlens.plans.sqltext import missing, present
-from loanlens.sources.tables import read_feed, read_named
+from loanlens.sources.tables import feed_columns, read_feed, read_named
 
 _DOUBLES = {n for n, t in FEED_COLUMNS if isinstance(t, T.DoubleType)}
 _NUMERIC = [n for n, t in FEED_COLUMNS
@@ -94,8 +94,8 @@ def validate_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed columns against the data dictionary, names compared in lower case
     without surrounding white space: 'ok', 'missing' (dictionary only) or
     'undocumented' (feed only)."""
-    feed = read_feed(spark, data_dir)
-    return compare_columns(spark, feed.columns, read_named(spark, data_dir, "column_dictionary"))
+    return compare_columns(spark, feed_columns(spark, data_dir),
+                           read_named(spark, data_dir, "column_dictionary"))
 
 
 def compare_columns(spark: SparkSession, feed_columns: list[str], dictionary: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def compare_columns(spark: SparkSession, feed_columns: list[str], dictionary: Da
         [(c.strip().lower(), i + 1) for i, c in enumerate(feed_columns)],
         "column_name string, feed_position int",
     ).groupBy("column_name").agg(F.min("feed_position").alias("feed_position"))
-    docs = dictionary.select(F.lower(F.trim("column_name")).alias("column_name"),
+    docs = dictionary.select(F.lower(F.regexp_replace("column_name", r"^\s+|\s+$", "")).alias("column_name"),
                              F.col("col_no").cast("int").alias("col_no")) \
         .groupBy("column_name").agg(F.min("col_no").alias("dictionary_no"))
     both = docs.join(cols, "column_name", "full")
@@ -118,7 +118,7 @@ def check_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     feed. Only the missing names (bounded by the dictionary) reach the driver."""
     report = validate_feed_schema(spark, data_dir)
     missing = [r.column_name for r in report.where(F.col("status") == "missing")
-               .select("column_name").limit(1000).collect()]
+               .select("column_name").collect()]
     if missing:
         raise ValueError(f"feed lacks dictionary columns: {sorted(missing)}")
     return read_feed(spark, data_dir)

@@ -35,6 +35,13 @@ def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return split.select("file", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def read_unnumbered_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Every line of every file under ``paths`` as (file, line), read in
+    parallel splits whatever the size of a file."""
+    return spark.read.text(paths, lineSep="\n").select(
+        F.input_file_name().alias("file"), F.col("value").alias("line"))
+
+
 def _strip_trailing(line: Column) -> Column:
     return F.regexp_replace(line, _TRAILING_WS, "")
 
@@ -61,8 +68,9 @@ def parse_vector_lines(lines: DataFrame, n_features: int = 15) -> tuple[DataFram
     segment."""
     fields = number_fields(F.col("line"))
     all_numbers = F.forall(fields, lambda x: x.rlike(NUMBER_PATTERN))
-    valid = (F.size(fields) == n_features + 1) & all_numbers
     nums = F.transform(fields, lambda x: x.try_cast("double"))
+    finite = F.forall(nums, lambda x: F.abs(x) < float("inf"))
+    valid = (F.size(fields) == n_features + 1) & all_numbers & F.coalesce(finite, F.lit(False))
     # Rows that will be quarantined still get a well-formed vector: Catalyst may
     # evaluate later expressions (such as a model) before the validity filter.
     placeholder = F.array_repeat(F.lit(0.0), n_features)
@@ -83,7 +91,7 @@ def last_field_labels(lines: DataFrame) -> DataFrame:
     last = F.try_element_at(number_fields(F.col("line")), F.lit(-1))
     ok = F.coalesce(last.rlike(NUMBER_PATTERN), F.lit(False))
     return lines.select("file", "line_no", F.when(ok, last.try_cast("double")).alias("label")) \
-        .where(F.col("label").isNotNull())
+        .where(F.abs("label") < float("inf"))
 
 
 def read_vectors(spark: SparkSession, paths: list[str] | str,

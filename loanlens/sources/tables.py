@@ -19,14 +19,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                fmt: str = "parquet", header: bool = True) -> DataFrame:
-    """Read a table. CSV input needs a header; pass a schema to skip inference."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", header).option(
-            "inferSchema", schema is None).option("mode", "PERMISSIVE").csv(path)
-    return reader.format(fmt).load(path)
+    """Read a table. CSV input needs a header.
+
+    With a schema, CSV columns are found by their header name in any order and
+    letter case, and then cast, so no inference pass runs; a column that the
+    header lacks is an error, and columns outside the schema are left out.
+    Quoted fields may hold separators, quotes and line breaks.
+    """
+    if fmt != "csv":
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.format(fmt).load(path)
+    raw = spark.read.options(header=header, inferSchema=schema is None, multiLine=True, escape='"').csv(path)
+    if schema is None:
+        return raw
+    found = {c.strip().lower(): c for c in reversed(raw.columns)}
+    if lacking := [f.name for f in schema.fields if f.name.lower() not in found]:
+        raise ValueError(f"the header of {path} lacks {', '.join(lacking)}")
+    return raw.select(*[raw[f"`{found[f.name.lower()]}`"].try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:
@@ -40,14 +49,33 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def feed_path(data_dir: str) -> tuple[str, str]:
+    """Path and format of the application feed: a path ending in ``.csv`` is
+    the feed itself (a file, a folder or a pattern), else a folder of tables."""
+    if data_dir.rstrip("/").endswith(".csv"):
+        return data_dir, "csv"
+    return table_path(data_dir, "loan_applications"), "parquet"
+
+
 def read_feed(spark: SparkSession, data_dir: str, nan_to_null: bool = False,
-              fmt: str = "parquet") -> DataFrame:
-    """The application feed with its explicit schema, as delivered."""
-    path = table_path(data_dir, "loan_applications") if fmt == "parquet" else data_dir
-    df = read_table(spark, path, schema=FEED_SCHEMA, fmt=fmt)
+              columns: list[str] | None = None) -> DataFrame:
+    """The application feed with its explicit schema, as delivered.
+
+    A report that names its columns can read a CSV file that lacks others.
+    """
+    path, fmt = feed_path(data_dir)
+    schema = FEED_SCHEMA if columns is None else T.StructType([FEED_SCHEMA[c] for c in columns])
+    df = read_table(spark, path, schema=schema, fmt=fmt)
     return nan_as_null(df) if nan_to_null else df
 
 
+def feed_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    """The column names that the feed itself has, in file order."""
+    path, fmt = feed_path(data_dir)
+    return read_table(spark, path, fmt=fmt).columns if fmt != "csv" else \
+        spark.read.options(header=True, multiLine=True, escape='"').csv(path).columns
+
+
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any other table of the data folder, by name."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -8,8 +8,9 @@ after a stop therefore resumes from the last committed batch: no row is lost
 rewrites its own output).
 
 Aggregating jobs publish the complete result of each batch, so readers take
-the newest finished batch folder. The upsert and merge jobs publish only the
-keys a batch changed, and readers resolve the newest version per key.
+the newest finished batch folder and no other. The upsert and merge jobs
+publish only the rows that a batch changed; every SNAPSHOT_EVERY batches the
+whole table is written once, and readers go over that copy and later changes.
 
 Late rows are never dropped: no watermark is set, so the state keeps every
 group. Groups here are bounded by the data's domain (labels, weekdays, bins,
@@ -21,6 +22,7 @@ is the right setting on a cluster.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from pyspark.sql import types as T
 
 from loanlens.functions.columns import bin_start
 from loanlens.operators.current import version_order
-from loanlens.operators.ordering import with_position
+from loanlens.operators.ordering import rank_domain
 from loanlens.schema import ARRIVAL, FEED_SCHEMA, ID, LABEL
 from loanlens.session import scratch_path
 
@@ -54,33 +56,63 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.parquet(source)
 
 
+SNAPSHOT_EVERY = 20
+
+
 def _publish(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
     return write
 
 
-def _run(stream: DataFrame, out_dir: str, checkpoint: str, mode: str) -> None:
-    query = (stream.writeStream.outputMode(mode).foreachBatch(_publish(out_dir))
+def _publish_changes(out_dir: str, schema: str, newest: Callable[[DataFrame], DataFrame]):
+    """Write the rows that differ from the published table, and a snapshot of
+    the table now and then. A replayed batch compares with the batches before
+    it, so it writes the same rows again."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = newest(_read_log(spark, out_dir, schema, before=batch_id)).select(*batch.columns)
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in batch.columns]
+        changed = batch.alias("new").join(known.alias("old"), same, "left_anti")
+        changed.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            whole = newest(_read_log(spark, out_dir, schema, before=batch_id + 1))
+            whole.write.mode("overwrite").parquet(f"{out_dir}/snapshot={batch_id}")
+    return write
+
+
+def _run(stream: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str) -> None:
+    query = (stream.writeStream.outputMode(mode).foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def latest_complete(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """The newest published complete result (empty before the first batch)."""
-    all_batches = _read_batches(spark, out_dir, schema)
-    newest = all_batches.agg(F.max("batch").alias("_newest"))
-    return all_batches.join(newest, F.col("batch") == F.col("_newest")).drop("batch", "_newest")
+def _finished(spark: SparkSession, out_dir: str, kind: str) -> list[int]:
+    """Ids of the finished ``<kind>=<id>`` folders, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{kind}=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+
 
+def _read_log(spark: SparkSession, out_dir: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest snapshot and the changes after it, with the batch id of each row."""
+    current = lambda ids: [i for i in ids if before is None or i < before]
+    snapshots = current(_finished(spark, out_dir, "snapshot"))[-1:]
+    parts = [(f"{out_dir}/snapshot={i}", i) for i in snapshots]
+    parts += [(f"{out_dir}/batch={i}", i) for i in current(_finished(spark, out_dir, "batch"))
+              if not snapshots or i > snapshots[0]]
+    log = spark.createDataFrame([], f"{schema}, batch long")
+    for path, batch in parts:
+        log = log.unionByName(spark.read.schema(schema).parquet(path).withColumn("batch", F.lit(batch).cast("long")))
+    return log
 
-def _read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    full = f"{schema}, batch long"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(out_dir)
+
+def latest_complete(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The newest published complete result (empty before the first batch)."""
+    batches = _finished(spark, out_dir, "batch")
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/batch={batches[-1]}")
 
 
 def _aggregate_job(spark: SparkSession, source: str, state_dir: str | None, name: str,
@@ -88,7 +120,7 @@ def _aggregate_job(spark: SparkSession, source: str, state_dir: str | None, name
     state_dir = state_dir or scratch_path(spark, name)
     feed = read_stream(spark, source, FEED_SCHEMA, max_files)
     counts = feed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    _run(counts, f"{state_dir}/out", f"{state_dir}/checkpoint", "complete")
+    _run(counts, _publish(f"{state_dir}/out"), f"{state_dir}/checkpoint", "complete")
     return latest_complete(spark, f"{state_dir}/out", schema)
 
 
@@ -108,8 +140,7 @@ def stream_weekday_counts(spark: SparkSession, data_dir: str, state_dir: str | N
                             "stream-weekday-counts",
                             [F.col("weekday_appr_process_start").alias("weekday")],
                             "weekday string, n long", max_files)
-    ranked = with_position(counts, [F.col("n").desc(), F.col("weekday").asc_nulls_last()])
-    return ranked.select("weekday", "n", F.col("position").cast("int").alias("position"))
+    return rank_domain(counts, [F.col("n").desc(), F.col("weekday").asc_nulls_last()])
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -144,9 +175,10 @@ def stream_merge_index_lists(spark: SparkSession, data_dir: str, state_dir: str
     state_dir = state_dir or scratch_path(spark, "stream-merge-lists")
     lines = read_stream(spark, table_source(data_dir, "member_lines"), _LINES_SCHEMA, max_files)
     firsts = lines.groupBy("line").agg(F.min("file").alias("first_file"))
-    _run(firsts, f"{state_dir}/out", f"{state_dir}/checkpoint", "update")
-    log = _read_batches(spark, f"{state_dir}/out", "line string, first_file string")
-    return log.groupBy("line").agg(F.min("first_file").alias("first_file"))
+    schema = "line string, first_file string"
+    newest = lambda log: log.groupBy("line").agg(F.min("first_file").alias("first_file"))
+    _run(firsts, _publish_changes(f"{state_dir}/out", schema, newest), f"{state_dir}/checkpoint", "update")
+    return newest(_read_log(spark, f"{state_dir}/out", schema))
 
 
 def stream_upsert_applications(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -164,12 +196,11 @@ def stream_upsert_applications(spark: SparkSession, data_dir: str, state_dir: st
     best = F.max_by(F.struct(*[F.col(c) for c in cols]),
                     version_order(ARRIVAL, "amt_credit", LABEL, cols))
     current = feed.groupBy(ID).agg(best.alias("row")).select("row.*")
-    _run(current, f"{state_dir}/out", f"{state_dir}/checkpoint", "update")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
-    log = _read_batches(spark, f"{state_dir}/out", schema)
-    newest = log.groupBy(ID).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch"))
-                                 .alias("row")).select("row.*")
-    return newest.select(ID, ARRIVAL, LABEL, "amt_credit")
+    newest = lambda log: log.groupBy(ID).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("row")).select("row.*")
+    _run(current, _publish_changes(f"{state_dir}/out", schema, newest), f"{state_dir}/checkpoint", "update")
+    return newest(_read_log(spark, f"{state_dir}/out", schema)).select(ID, ARRIVAL, LABEL, "amt_credit")
 
 
 STREAM_ARRIVAL_WINDOWS_SQL = """

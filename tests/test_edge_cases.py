@@ -155,9 +155,8 @@ def test_exact_median_with_ties_and_coarse_sketch(spark, accuracy):
     assert got["b"] == (float(np.median(b)), 500)
 
 
-def test_positions_spread_a_hot_repeated_key(spark, monkeypatch):
+def test_positions_spread_a_hot_repeated_key(spark):
     from loanlens.operators import ordering
-    monkeypatch.setattr(ordering, "SMALL_ROWS", 10)
     rows = [(7, "hot")] * 3000 + [(i, "x") for i in range(2000)]
     df = spark.createDataFrame(rows, "v long, s string").repartition(6)
     out = ordering.with_position(df, [F.col("v")])

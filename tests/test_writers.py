@@ -87,9 +87,9 @@ def test_merged_list_and_quarantines(spark, sf0001, scratch):
 
 def test_tree_job_saves_model(spark, sf0001, scratch):
     preparation.run_tree_end_to_end(spark, sf0001, scratch)
-    from pyspark.ml.classification import DecisionTreeClassificationModel
-    model = DecisionTreeClassificationModel.load(os.path.join(scratch, "model"))
-    assert model.depth <= 5
+    from pyspark.ml import PipelineModel
+    model = PipelineModel.load(os.path.join(scratch, "model"))
+    assert 1 <= model.stages[-1].depth <= 5
     assert spark.read.parquet(os.path.join(scratch, "predictions")).count() > 0
 
 
