@@ -30,6 +30,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 #: Shortest token that the models judge, and the ratio (in nats) it must reach.
 LEAST_LENGTH = 20
 LEAST_RATIO = 14.0
+#: Pairs that the general frequencies count for in each context.
+PRIOR = 20.0
 #: Documents that training reads at most, in expectation.
 TRAINING_DOCUMENTS = 20_000
 
@@ -64,14 +66,17 @@ def train(samples: DataFrame, text_col: str = "text", label_col: str = "is_secre
         F.explode(F.expr(f"transform(sequence(1, greatest(length({text_col}) - 1, 1)), i -> substring({text_col}, i, 2))"))
         .alias("pair"))
     size = len(ALPHABET) + 1
-    counts = np.full((2, size, size), 0.5)
-    counts[1, :-1, :-1] += 5
+    counts = np.zeros((2, size, size))
     place = F.translate("pair", ALPHABET, "")
     known = pairs.where((F.length("pair") == 2) & (place == "")).groupBy("label", "pair").count()
     for label, pair, n in known.toPandas().itertuples(index=False):
         a, b = (ALPHABET.index(c) for c in pair)
         counts[int(label), a, b] += n
-    chance = counts / counts.sum(axis=2, keepdims=True)
+    # Rare contexts lean on how often a character follows any other: evenly in
+    # random strings, as counted in identifiers.
+    after_any = np.stack([counts[0].sum(axis=0) + 0.5, np.ones(size)])
+    after_any /= after_any.sum(axis=1, keepdims=True)
+    chance = (counts + PRIOR * after_any[:, None]) / (counts.sum(axis=2, keepdims=True) + PRIOR)
     return np.log(chance[1] / chance[0])
 
 

@@ -137,10 +137,10 @@ class _Stream:
         return found
 
 
-def read_chunks(files: DataFrame, with_data: bool = True) -> DataFrame:
+def read_chunks(files: DataFrame, with_data: bool = True, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Read archives as chunk rows; files has one path a row in ``file``.
 
-    Every record has at least one row. ``bytes_so_far`` and ``digest_so_far``
+    Every record has at least one row, and no row more than chunk_bytes of payload. ``bytes_so_far`` and ``digest_so_far``
     (base32 SHA-1) cover the payload up to and with the row; on the row marked
     ``last`` they cover all of it. A revisit has no payload of its own.
     """
@@ -149,13 +149,13 @@ def read_chunks(files: DataFrame, with_data: bool = True) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 system, name = _open(path) if ":/" in path else (fs.LocalFileSystem(), path)
                 with system.open_input_stream(name, compression=None) as source:
-                    yield from _batches(_records(_Stream(source)), with_data)
+                    yield from _batches(_records(_Stream(source), chunk_bytes), with_data)
 
     paths = files.select("file").repartition(max(1, files.count()))
     return paths.mapInArrow(read, _CHUNKS)
 
 
-def _records(stream: _Stream) -> Iterator[tuple]:
+def _records(stream: _Stream, chunk_bytes: int) -> Iterator[tuple]:
     while (head := stream.until(b"\r\n\r\n")) is not None:
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         named = lambda field: fields[field][len("<urn:record:"):-1] if field in fields else None
@@ -163,7 +163,7 @@ def _records(stream: _Stream) -> Iterator[tuple]:
         left = int(fields["Content-Length"]) - len(stream.until(b"\r\n\r\n")) - 4
         digest, total, number = hashlib.sha1(), 0, 0
         while number == 0 or left:
-            data = stream.take(min(left, CHUNK_BYTES)) if left else b""
+            data = stream.take(min(left, chunk_bytes)) if left else b""
             digest.update(data)
             left, total = left - len(data), total + len(data)
             yield (*about, number, data, total, base64.b32encode(digest.digest()).decode(), not left)
