@@ -146,30 +146,31 @@ def _most_shared(a: np.ndarray, b: np.ndarray) -> float:
 
 def _profile(levels: np.ndarray, size: int, percent: int):
     """The set's size, identity and prefix for each text."""
-    kind = pa.struct([("n", pa.int64()), ("node", pa.int64()), ("need", pa.int32()),
-                      ("typical", pa.int32()), ("prefix", pa.binary()), ("sketch", pa.binary())])
+    kinds = {"n": pa.int64(), "node": pa.int64(), "need": pa.int32(), "typical": pa.int32(),
+             "prefix": pa.binary(), "sketch": pa.binary()}
+
+    def describe(own: np.ndarray) -> tuple:
+        n = len(own)
+        if not n:
+            return (0, None, None, None, None, None)
+        level = levels[_slot(own)]
+        ordered = own[np.argsort(level, kind="stable")]
+        base = n - -(-percent * n // 100)
+        most = min(MOST_MATCHES, n - base)
+        others = np.cumsum(np.exp2(np.sort(level)[:base + most] / 8.0) - 1)
+        wanted = np.arange(1, most + 1)
+        reach = others[base + wanted - 1]
+        need = 1 + int(np.argmin(wanted + reach * (1 + VERIFY_COST / wanted)))
+        return n, _identity(own), need, int(level.mean()), ordered[:base + need].tobytes(), _sketch(own)
 
-    @F.arrow_udf("n long, node long, need int, typical int, prefix binary, sketch binary")
     def profile(texts: pa.Array) -> pa.Array:
-        out = []
-        for own in shingle_sets(texts, size):
-            n = len(own)
-            if not n:
-                out.append({"n": 0})
-                continue
-            level = levels[_slot(own)]
-            ordered = own[np.argsort(level, kind="stable")]
-            base = n - -(-percent * n // 100)
-            most = min(MOST_MATCHES, n - base)
-            others = np.cumsum(np.exp2(np.sort(level)[:base + most] / 8.0) - 1)
-            wanted = np.arange(1, most + 1)
-            reach = others[base + wanted - 1]
-            need = 1 + int(np.argmin(wanted + reach * (1 + VERIFY_COST / wanted)))
-            out.append({"n": n, "node": _identity(own), "need": need,
-                        "typical": int(level.mean()), "prefix": ordered[:base + need].tobytes(), "sketch": _sketch(own)})
-        return pa.array(out, kind)
-
-    return profile
+        parts = []
+        for at in range(0, len(texts), 256):
+            rows = zip(*map(describe, shingle_sets(texts.slice(at, 256), size)))
+            parts.append(pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds.values())], list(kinds)))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(kinds.items())))
+
+    return F.arrow_udf(profile, "n long, node long, need int, typical int, prefix binary, sketch binary")
 
 
 def _shared_postings(nodes: DataFrame, levels: np.ndarray) -> DataFrame:

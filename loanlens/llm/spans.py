@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; only a single longer text makes a larger block.
 BLOCK_BYTES = 1 << 20
+#: Texts copied at once out of a larger batch.
+_SLICE_ROWS = 256
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -105,20 +107,17 @@ class Block:
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut an array of texts into blocks of about limit bytes; null reads as empty."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if not len(texts):
-        return
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    first = 0
-    while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), len(texts))
-        yield Block(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
-        first = last
+    for at in range(0, len(texts), _SLICE_ROWS):
+        part = pc.fill_null(texts.slice(at, _SLICE_ROWS).cast(pa.large_string()), "")
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        first = 0
+        while first < len(part):
+            last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
+            last = min(max(last, first + 1), len(part))
+            yield Block(at + first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+            first = last
 
 
 def windows(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
