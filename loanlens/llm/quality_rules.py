@@ -197,7 +197,7 @@ def _cutoffs_for(measured: DataFrame, labels: DataFrame, id_col: str, label_col:
     known = (labels.groupBy(F.col(id_col).alias("id")).agg((F.min(label_col) == 1).alias("good")))
     labelled = (measured.where(~base_failed(F.col("m"))).join(known, "id")
                 .select("stratum", "good", *(s.alias(r) for r, s in scores.items())))
-    return materialize(fit_cutoffs(labelled, list(scores)), "cutoffs")
+    return materialize(fit_cutoffs(materialize(labelled, "labelled-scores"), list(scores)), "cutoffs")
 
 
 def _with_verdict(docs: DataFrame, cutoffs: DataFrame, stratum: Column, m: Column) -> DataFrame:
