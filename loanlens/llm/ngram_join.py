@@ -16,9 +16,12 @@ components are then looked at, so no component is missed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window as W, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F
 
 from loanlens.llm.components import connected_components
 from loanlens.llm.spans import mix, shingle_sets
@@ -34,6 +37,8 @@ MOST_MATCHES = 4
 VERIFY_COST = 8.0
 #: A token in more documents than this is spread over several window groups.
 HOT_TOKEN = 20_000
+#: Rows that a Python worker gets at once; a row can hold a long text or its whole set.
+BATCH_ROWS = 1000
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,8 +75,28 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return kept.dropDuplicates([id_col, "__key"]).select(*docs.columns)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside hand BATCH_ROWS rows at once to Python."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _members(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """Every row's id, text hash, set size and the node that labels its component."""
+    with _small_batches(docs.sparkSession):
+        profiles, parts = _components(docs, id_col, text_col, size, percent)
+    return (profiles.drop("sketch").join(parts, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+
+
+def _components(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Stored: every row's profile, and the component of every linked node."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     levels = _commonness(rows, size)
     profile = _profile(levels, size, percent)
@@ -87,9 +112,7 @@ def _members(docs: DataFrame, id_col: str, text_col: str, size: int, percent: in
     links = materialize(_verify(_hub_pairs(postings, percent), rows, first, size, percent), "links")
     parts = connected_components(links)
     rest = _verify(_pairs_between(postings, parts, percent), rows, first, size, percent)
-    parts = materialize(connected_components(links.union(rest)), "components")
-    return (profiles.drop("sketch").join(parts, "node", "left")
-            .withColumn("component", F.coalesce("component", "node")))
+    return profiles, materialize(connected_components(links.union(rest)), "components")
 
 
 def _commonness(rows: DataFrame, size: int) -> np.ndarray:
