@@ -7,7 +7,7 @@ per-index views parse lines into (index_id, ticker) first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.ordering import with_position
@@ -142,3 +142,46 @@ def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_member_lines(spark, data_dir)
     return parsed.groupBy("index_id").agg(
         F.approx_count_distinct("ticker", rsd=APPROX_RSD).alias("approx_members"))
+
+
+_LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def index_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers that joined or left an index between its successive snapshots.
+
+    A file is a snapshot of every index that it lists; an index's snapshots
+    follow each other by file path, and its first one gives no rows. Letter case
+    of tickers does not count. Each ticker's own snapshots are walked once, so
+    whole snapshots are never joined with each other.
+    """
+    members = parse_member_lines(spark, data_dir).select(
+        "index_id", "file", F.translate("ticker", _LOWER, _UPPER).alias("ticker")).distinct()
+    order = Window.partitionBy("index_id").orderBy("file")
+    snapshots = members.select("index_id", "file").distinct().select(
+        "index_id", "file", F.row_number().over(order).alias("number"),
+        F.lag("file").over(order).alias("previous"), F.lead("file").over(order).alias("following"))
+    own = Window.partitionBy("index_id", "ticker").orderBy("number")
+    is_new = F.coalesce(F.lag("number").over(own) < F.col("number") - 1, F.lag("number").over(own).isNull())
+    is_last = F.coalesce(F.lead("number").over(own) > F.col("number") + 1, F.lead("number").over(own).isNull())
+    change = lambda later, earlier, kind: F.struct(
+        F.col(later).alias("file"), F.col(earlier).alias("previous_file"), F.lit(kind).alias("change"))
+    changes = F.array_compact(F.array(
+        F.when(is_new & F.col("previous").isNotNull(), change("file", "previous", "joined")),
+        F.when(is_last & F.col("following").isNotNull(), change("following", "file", "left"))))
+    return (members.join(snapshots, ["index_id", "file"])
+            .select("index_id", "ticker", changes.alias("changes"))
+            .select("index_id", "ticker", F.inline("changes"))
+            .select("index_id", "file", "previous_file", "ticker", "change"))
+
+
+INDEX_MEMBERSHIP_CHANGES_SQL = f"""
+WITH m AS (SELECT DISTINCT index_id, file, translate(ticker, '{_LOWER}', '{_UPPER}') AS ticker FROM ({_PARSED_SQL})),
+     s AS (SELECT index_id, file, lag(file) OVER (PARTITION BY index_id ORDER BY file) AS previous_file
+           FROM (SELECT DISTINCT index_id, file FROM m)),
+     later AS (SELECT s.*, ticker FROM s JOIN m USING (index_id, file) WHERE previous_file IS NOT NULL),
+     earlier AS (SELECT s.*, ticker FROM s JOIN m ON m.index_id = s.index_id AND m.file = s.previous_file)
+SELECT *, 'joined' AS change FROM (FROM later EXCEPT FROM earlier)
+UNION ALL
+SELECT *, 'left' FROM (FROM earlier EXCEPT FROM later)
+"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import euclidean_checked
 from loanlens.operators.metrics import binary_summary, weighted_f1
 from loanlens.operators.neighbors import (
     approx_knn_join, knn_join, majority_vote, votes_for_each_k,
@@ -15,6 +16,8 @@ from loanlens.operators.ordering import with_position
 from loanlens.operators.tree import tree_fit, tree_predict
 from loanlens.sources.lines import last_field_labels
 from loanlens.sources.lines import parse_vector_lines as parse_lines
+from loanlens.session import materialize
+from loanlens.sources.sinks import write_lines
 from loanlens.sources.tables import read_named
 
 K = 10
@@ -298,3 +301,65 @@ def approx_knn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = majority_vote(approx)
     return (queries.select("_qid", "file", "line_no").join(votes, "_qid")
             .join(recall, "_qid").select("file", "line_no", "prediction", "score", "recall_at_k"))
+
+
+MASKED = -1
+
+
+def _held_out_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the test/ and truth/ files beside its counterpart."""
+    lines = _vector_lines(spark, data_dir).where(F.col("file").startswith("test/") | F.col("file").startswith("truth/"))
+    good, bad = parse_lines(lines, N_FEATURES)
+    parsed = good.withColumn("valid", F.lit(True)).unionByName(
+        bad.select("file", "line_no", F.lit(False).alias("valid")), allowMissingColumns=True)
+    side = lambda role: F.any_value(
+        F.when(F.col("file").startswith(f"{role}/"), F.struct("valid", "features", "label")), F.lit(True)).alias(role)
+    return parsed.groupBy(F.regexp_replace("file", "^(test|truth)/", "").alias("name"), "line_no").agg(
+        side("test"), side("truth"))
+
+
+def _held_out_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    both = F.col("test.valid") & F.col("truth.valid")
+    status = (F.when(F.col("test").isNull(), "no test").when(F.col("truth").isNull(), "no truth")
+              .when(~both, "invalid").when(F.col("test.label") != MASKED, "unmasked")
+              .when(F.col("truth.label") == MASKED, "masked truth")
+              .when(F.col("test.features") != F.col("truth.features"), "different").otherwise("ok"))
+    return _held_out_pairs(spark, data_dir).select(
+        "name", "line_no", F.when(F.col("truth.valid"), F.col("truth.label")).alias("label"),
+        F.when(both, euclidean_checked("test.features", "truth.features")).alias("distance"),
+        status.alias("status"), F.col("truth.features").alias("features"))
+
+
+def check_held_out_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each masked test line and the truth line of the same file name and
+    number hold the same vector, with the true label and their distance."""
+    return _held_out_status(spark, data_dir).drop("features")
+
+
+def write_labelled_test_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the held-out vectors with their true labels, one line each; fails
+    without writing if any test or truth line lacks a matching counterpart."""
+    checked = materialize(_held_out_status(spark, data_dir), "held-out-lines")
+    if wrong := checked.where("status != 'ok'").count():
+        raise ValueError(f"{wrong} held-out lines do not match; see check_held_out_files")
+    write_lines(checked.select(F.concat_ws(" ", F.col("features").cast("array<string>"), F.col("label").cast("string"))
+                               .alias("value")), out_dir)
+
+
+CHECK_HELD_OUT_FILES_SQL = f"""
+WITH v AS ({VECTORS_SQL}),
+     a AS (SELECT DISTINCT l.file, l.line_no, split_part(l.file, '/', 1) AS role,
+                  regexp_replace(l.file, '^(test|truth)/', '') AS name, features, label
+           FROM vector_lines l LEFT JOIN v ON v.file = l.file AND v.line_no = l.line_no
+           WHERE starts_with(l.file, 'test/') OR starts_with(l.file, 'truth/')),
+     p AS (SELECT coalesce(q.name, t.name) AS name, coalesce(q.line_no, t.line_no) AS line_no,
+                  q.name AS test_name, t.name AS truth_name, q.label AS masked, t.label AS label,
+                  q.features AS f, t.features AS g
+           FROM (FROM a WHERE role = 'test') q FULL JOIN (FROM a WHERE role = 'truth') t
+             ON q.name = t.name AND q.line_no = t.line_no)
+SELECT name, line_no, label, list_distance(f, g) AS distance,
+       CASE WHEN test_name IS NULL THEN 'no test' WHEN truth_name IS NULL THEN 'no truth'
+            WHEN f IS NULL OR g IS NULL THEN 'invalid' WHEN masked <> -1 THEN 'unmasked'
+            WHEN label = -1 THEN 'masked truth' WHEN f <> g THEN 'different' ELSE 'ok' END AS status
+FROM p
+"""
