@@ -87,10 +87,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     and again to save it, this runs the input a single time; the copy survives
     executor loss because it lives on shared storage.
     """
-    spark = df.sparkSession
+    path = _new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def store_table(df: DataFrame, table: str) -> str:
+    """Store df like ``materialize``, as the only table of a new data folder,
+    and return that folder's path."""
+    folder = _new_folder(df.sparkSession, "tables")
+    df.write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
     path = scratch_path(spark, name)
     if not _MATERIALIZED:
         atexit.register(release_materialized)
     _MATERIALIZED.append((spark, path))
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return path

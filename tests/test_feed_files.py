@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import aggregates, metrics
 from loanlens.operators.tree import tree_fit, tree_predict
-from loanlens.plans import applications, profiling
+from loanlens.plans import applications, loan_reports, profiling
 from loanlens.sources.lines import last_field_labels, parse_vector_lines
 from loanlens.sources.sinks import py_number, write_single_file
 from loanlens.sources.tables import read_feed
@@ -33,6 +33,23 @@ def test_reports_read_csv_by_column_name(spark, odd, scratch):
         assert report(spark, path).collect() == report(spark, odd).collect()
 
 
+def test_all_loan_reports_from_one_csv(spark, odd, scratch):
+    path = _csv_copy(spark, odd, scratch, drop=["flag_email", "received_at"])
+    rows = loan_reports.loan_reports(spark, path).toPandas()
+    assert set(rows["report"]) == set(loan_reports._WRITERS)
+    assert all(sorted(g) == list(range(1, len(g) + 1)) for _, g in rows.groupby("report")["position"])
+    ranked = rows[rows["report"] == "daily_income"].sort_values("position")
+    assert ranked["value"].is_monotonic_decreasing
+    loan_reports.write_loan_reports(spark, path, f"{scratch}/reports")
+    lines = spark.read.text(f"{scratch}/reports/daily_income").count()
+    assert lines == len(ranked)
+
+
+def test_loan_reports_refuse_a_short_header(spark, odd, scratch):
+    with pytest.raises(ValueError, match="days_birth"):
+        loan_reports.loan_reports(spark, _csv_copy(spark, odd, scratch, drop=["days_birth"]))
+
+
 def test_schema_check_reads_the_feeds_own_columns(spark, odd, scratch):
     path = _csv_copy(spark, odd, scratch, drop=["amt_credit"], add="EXTRA")
     dictionary = spark.read.parquet(f"{odd}/column_dictionary.parquet")
