@@ -53,11 +53,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 17, epochs: flo
     weights has one row a source (null is a source too) and its ``weight``;
     documents of a source without a weight are not taken. Adds ``size`` (words,
     none for a null text), ``source_size``, ``target`` and ``copies`` to the
-    columns of docs, which must not have these names already. No document is
-    taken more than epochs times, rounded up. The choice depends only on the
-    seed, the id and the size, so reruns agree; rows alike in both are taken
-    alike. An empty table gives an empty result.
+    columns of docs, in place of columns that have these names already. No
+    document is taken more than epochs times, rounded up. The choice depends only
+    on the seed, the id and the size, so reruns agree; rows alike in both are
+    taken alike. An empty table gives an empty result.
     """
+    mixed = _with_mix(docs, weights, seed, epochs, id_col, source_col, text_col)
+    other = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "copies")]
+    return mixed.select(*other, "__mix.*")
+
+
+def _with_mix(docs: DataFrame, weights: DataFrame, seed: int = 17, epochs: float = 3.0,
+              id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """Add ``__mix``, one column so that no name of docs is taken."""
     size = word_count(text_col)
     place = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), size), F.lit(BINS * BINS))
     rows = materialize(docs.select(F.col(source_col).alias("source"), size.alias("size"), place.alias("place")), "sizes")
@@ -71,15 +79,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 17, epochs: flo
         .withColumn("picks", F.array().cast(_PICKS)), "rates")
     for _ in range(PASSES):
         rates = materialize(_pick_more(rows, rates), "rates")
-    rates = rates.select(F.col("source").alias("__source"), "source_size", "target", "whole", "picks")
-    return (docs.withColumn("size", size).withColumn("__place", place)
-            .join(rates, F.col(source_col).eqNullSafe(F.col("__source")), "left")
-            .withColumn("copies", (F.col("whole") + _picked("size", "__place").cast("int")).cast("int"))
-            .drop("__place", "__source", "whole", "picks"))
+    rates = rates.select(F.col("source").alias("__source"), F.struct("source_size", "target", "whole", "picks").alias("__rate"))
+    once_more = _picked("__rate.picks", "__size", "__place").cast("int")
+    mix = F.struct(F.col("__size").alias("size"), "__rate.source_size", "__rate.target",
+                   (F.col("__rate.whole") + once_more).cast("int").alias("copies"))
+    return (docs.withColumn("__size", size).withColumn("__place", place)
+            .join(rates, F.col(source_col).eqNullSafe(F.col("__source")), "left").withColumn("__mix", mix))
 
 
-def _picked(size: str, place: str) -> Column:
-    return F.exists("picks", lambda p: (F.col(size) <= p["most"]) & (F.col(place) < p["before"]))
+def _picked(picks: str, size: str, place: str) -> Column:
+    return F.exists(picks, lambda p: (F.col(size) <= p["most"]) & (F.col(place) < p["before"]))
 
 
 def _pick_more(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -90,7 +99,7 @@ def _pick_more(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """
     open_ = rates.select(F.col("source").alias("__source"), "wanted", "picks")
     free = (rows.where("size > 0").join(open_, F.col("source").eqNullSafe(F.col("__source")))
-            .where((F.col("size") <= F.col("wanted")) & ~_picked("size", "place"))
+            .where((F.col("size") <= F.col("wanted")) & ~_picked("picks", "size", "place"))
             .withColumn("bin", F.floor(F.col("place") / BINS)))
     upto = W.partitionBy("source").orderBy("bin")
     by_bin = (free.groupBy("source", "bin").agg(F.sum("size").alias("s"), F.first("wanted").alias("wanted"))
@@ -124,5 +133,5 @@ def cycling_weights(docs: DataFrame, source_col: str = "source", weights: tuple[
 
 def repeat_rows(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """The mix itself: every row as many times as mix_sources() takes it."""
-    mixed = mix_sources(docs, weights, **options).where("copies > 0")
-    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    mixed = _with_mix(docs, weights, **options).where("__mix.copies > 0")
+    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__mix.copies"))).select(*docs.columns)

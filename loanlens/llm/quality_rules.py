@@ -172,7 +172,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         "measures")
     cutoffs = _cutoffs_for(measured, labels, id_col, label_col)
     judged = _with_verdict(measured, cutoffs, F.col("stratum"), F.col("m"))
-    return judged.select(F.col("id").alias(id_col), "m.*", "base_failed", "rejected_by", "kept")
+    return judged.select(F.col("id").alias(id_col), "m.*", "__verdict.*")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -185,7 +185,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     cutoffs = _cutoffs_for(measured, labels, id_col, label_col)
     judged = _with_verdict(docs.withColumn("__measures", measure(text_col)), cutoffs,
                            F.col(stratum_col), F.col("__measures"))
-    return judged.where("kept").select(*(docs[c] for c in docs.columns))
+    return judged.where("__verdict.kept").select(*docs.columns)
 
 
 def base_failed(m: Column) -> Column:
@@ -201,12 +201,13 @@ def _cutoffs_for(measured: DataFrame, labels: DataFrame, id_col: str, label_col:
 
 
 def _with_verdict(docs: DataFrame, cutoffs: DataFrame, stratum: Column, m: Column) -> DataFrame:
+    """Add ``__verdict``, one column so that no name of docs is taken."""
     scores = rule_scores(m)
     renamed = cutoffs.select(F.col("stratum").alias("__stratum"),
                              F.struct(*(F.col(r) for r in scores)).alias("__cutoffs"))
     if renamed.count() <= SMALL_STRATA:
         renamed = F.broadcast(renamed)
     over = F.array_compact(F.array(*(F.when(s >= F.col("__cutoffs")[r], F.lit(r)) for r, s in scores.items())))
-    return (docs.join(renamed, stratum.eqNullSafe(F.col("__stratum")), "left")
-            .withColumn("base_failed", base_failed(m)).withColumn("rejected_by", over)
-            .withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0)))
+    verdict = F.struct(base_failed(m).alias("base_failed"), over.alias("rejected_by"),
+                       (~base_failed(m) & (F.size(over) == 0)).alias("kept"))
+    return docs.join(renamed, stratum.eqNullSafe(F.col("__stratum")), "left").withColumn("__verdict", verdict)

@@ -40,16 +40,17 @@ def with_originals(pages: DataFrame, id_col: str, payload_col: str, least_bytes:
     """Add ``refers_to``: the smallest id with an equal payload, null for that row itself.
 
     Payloads under least_bytes and rows without an id refer to nothing. Only ids
-    and digests are grouped; payloads move once.
+    and digests are grouped; payloads move once. A column of pages named
+    ``refers_to`` is replaced.
     """
     payload = F.coalesce(payload_col, F.lit("")).cast("binary")
     keys = materialize(pages.where(F.col(id_col).isNotNull() & (F.octet_length(payload) >= least_bytes))
                        .select(F.col(id_col).alias("__id"), F.sha1(payload).alias("__sha1")).distinct(), "digests")
-    first = keys.groupBy("__sha1").agg(F.min("__id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = keys.join(first, "__sha1").where("__id != refers_to")
+    first = keys.groupBy("__sha1").agg(F.min("__id").alias("__first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = keys.join(first, "__sha1").where("__id != __first")
     rows = pages.withColumn("__payload_sha1", F.sha1(payload))
     return (rows.join(again, (F.col(id_col) == F.col("__id")) & (F.col("__payload_sha1") == F.col("__sha1")), "left")
-            .select(*pages.columns, "refers_to"))
+            .select(*(c for c in pages.columns if c.lower() != "refers_to"), F.col("__first").alias("refers_to")))
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",

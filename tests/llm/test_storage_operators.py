@@ -90,7 +90,7 @@ def test_blocks_reach_aliases_and_allow_wins(spark):
 def test_archives_round_trip_in_chunks(spark, scratch):
     big = "".join(chr(97 + i * i % 23) for i in range(25_000)) + "\r\n\r\nWARC/1.1 é"
     rows = [(1, "http://a/", "same"), (2, "http://b/\r\nX: y", "same"), (3, None, big), (4, "u", None), (5, "u", ""), (6, "u", "same")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("refers_to", F.lit("x"))
     files = warc.write_archives(pages, f"{scratch}/warc")
     assert files.agg(F.sum("records")).first()[0] == 6
     chunks = warc.read_chunks(files, chunk_bytes=1000).toPandas().sort_values(["record_id", "chunk"])
