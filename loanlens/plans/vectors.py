@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import euclidean_checked
 from loanlens.operators.metrics import binary_summary, weighted_f1
 from loanlens.operators.neighbors import (
-    approx_knn_join, knn_join, majority_vote, votes_for_each_k,
+    approx_knn_join, knn_join, majority_vote, votes_for_each_k, with_sortable_id,
 )
-from loanlens.operators.ordering import with_position
 from loanlens.operators.tree import tree_fit, tree_predict
 from loanlens.sources.lines import last_field_labels
 from loanlens.sources.lines import parse_vector_lines as parse_lines
@@ -74,14 +73,12 @@ WHERE len(f) > 0 AND regexp_full_match(f[-1], '{_NUM_RE}')
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Queries (valid test/ lines) and training rows (valid train/ lines),
-    each with a unique long id; the training id follows (file, line_no), which
-    is the tie order of equal distances."""
+    each with a unique id; the training id sorts like (file, line_no), which is
+    the tie order of equal distances."""
     parsed = parse_vector_lines(spark, data_dir)
-    train = with_position(parsed.where(F.col("role") == "train"),
-                          [F.col("file"), F.col("line_no")], name="_tid")
-    queries = with_position(parsed.where(F.col("role") == "test"),
-                            [F.col("file"), F.col("line_no")], name="_qid")
-    return queries, train
+    order = [F.col("file"), F.col("line_no")]
+    train = with_sortable_id(parsed.where(F.col("role") == "train"), order, "_tid")
+    return with_sortable_id(parsed.where(F.col("role") == "test"), order, "_qid"), train
 
 
 def _neighbors(spark: SparkSession, data_dir: str, k: int = K):

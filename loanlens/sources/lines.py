@@ -85,13 +85,18 @@ def parse_vector_lines(lines: DataFrame, n_features: int = 15) -> tuple[DataFram
     return good, bad
 
 
+def last_field_label(line: Column) -> Column:
+    """A line's last white-space-separated field as a number; null where there
+    is no such field or it is not a finite number."""
+    last = F.try_element_at(number_fields(line), F.lit(-1))
+    value = F.when(last.rlike(NUMBER_PATTERN), last.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def last_field_labels(lines: DataFrame) -> DataFrame:
-    """The last white-space-separated field of each line as a number; lines
-    without fields or with a non-numeric last field are left out."""
-    last = F.try_element_at(number_fields(F.col("line")), F.lit(-1))
-    ok = F.coalesce(last.rlike(NUMBER_PATTERN), F.lit(False))
-    return lines.select("file", "line_no", F.when(ok, last.try_cast("double")).alias("label")) \
-        .where(F.abs("label") < float("inf"))
+    """last_field_label() of each line; lines without one are left out."""
+    return lines.select("file", "line_no", last_field_label(F.col("line")).alias("label")).where(
+        F.col("label").isNotNull())
 
 
 def read_vectors(spark: SparkSession, paths: list[str] | str,
