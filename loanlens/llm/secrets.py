@@ -1,8 +1,9 @@
 """Find credentials in text: fixed patterns, and strings that look random.
 
 Beyond the patterns, every long unbroken token is scored by two character
-Markov models, one of random strings and one of ordinary identifiers. A token
-whose log-likelihood ratio is high is a secret however it is introduced.
+Markov models, one of random strings and one of ordinary tokens: words, numbers,
+dates, paths and identifiers. A token with a stretch whose log-likelihood ratio
+is high is a secret however it is introduced.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ PATTERNS = (
 )
 _HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
+_ASSIGNED = re.compile(r"""^[^:=]*[:=]\x20*["']?""")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 
 #: Characters of a token; the models read all others as one more.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
@@ -32,11 +35,20 @@ LEAST_LENGTH = 20
 LEAST_RATIO = 14.0
 #: Pairs that the general frequencies count for in each context.
 PRIOR = 20.0
+#: How ordinary tokens go on after a small letter, a capital, a digit and a sign:
+#: in runs, with signs between them. Columns are in the same order.
+RUNS = ((0.87, 0.04, 0.02, 0.07), (0.48, 0.42, 0.02, 0.08), (0.02, 0.02, 0.80, 0.16), (0.40, 0.15, 0.30, 0.15))
+#: Shares of the same kinds in random strings, of which many have no capitals.
+RANDOM = (0.40, 0.27, 0.30, 0.03)
+#: Weight of these runs beside the counted pairs, however many were counted, so
+#: that numbers, dates and paths stay ordinary in a corpus that has few of them.
+RUNS_WEIGHT = 0.2
 #: Documents that training reads at most, in expectation.
 TRAINING_DOCUMENTS = 20_000
 
 _CODE = np.full(256, len(ALPHABET), np.uint8)
 _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
+_KIND = np.array([0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in ALPHABET + " "])
 _SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                    T.StructField("end", T.IntegerType())]))
 
@@ -72,20 +84,43 @@ def train(samples: DataFrame, text_col: str = "text", label_col: str = "is_secre
     for label, pair, n in known.toPandas().itertuples(index=False):
         a, b = (ALPHABET.index(c) for c in pair)
         counts[int(label), a, b] += n
-    # Rare contexts lean on how often a character follows any other: evenly in
-    # random strings, as counted in identifiers.
-    after_any = np.stack([counts[0].sum(axis=0) + 0.5, np.ones(size)])
-    after_any /= after_any.sum(axis=1, keepdims=True)
-    chance = (counts + PRIOR * after_any[:, None]) / (counts.sum(axis=2, keepdims=True) + PRIOR)
+    return _ratios(counts)
+
+
+def _ratios(counts: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratios from the counted pairs of ordinary and random strings."""
+    size = counts.shape[1]
+    # A pair that a single ordinary token has may come from a key that no pattern knows.
+    counts = np.stack([np.maximum(counts[0] - 1, 0), counts[1]])
+    # A letter follows another as it does in either case, any other character by
+    # its share of its kind and at least half as often as an even draw.
+    runs = np.zeros((size, size))
+    folded = counts[0][:26, :26] + counts[0][26:52, 26:52] + counts[0][26:52, :26]
+    letters = (folded.sum(axis=0) + 1) / (folded.sum() + 26)
+    letters = 0.9 * letters + 0.1 / 26
+    folded = (folded + PRIOR * letters) / (folded.sum(axis=1, keepdims=True) + PRIOR)
+    folded = 0.9 * folded + 0.1 / 26
+    for kind in range(len(RUNS)):
+        seen = counts[0].sum(axis=0)[_KIND == kind] + 1
+        own = letters if kind < 2 else 0.5 * seen / seen.sum() + 0.5 / len(seen)
+        runs[:, _KIND == kind] = np.array(RUNS)[_KIND, kind, None] * own
+    for a, b in ((0, 0), (1, 0), (1, 1)):
+        runs[26 * a:26 * a + 26, 26 * b:26 * b + 26] = RUNS[a][b] * folded
+    even = np.array(RANDOM)[_KIND] / np.bincount(_KIND)[_KIND]
+    general = np.stack([runs, np.tile(even, (size, 1))])
+    learned = (counts + PRIOR * general) / (counts.sum(axis=2, keepdims=True) + PRIOR)
+    weight = np.array([RUNS_WEIGHT, 0.5])[:, None, None]
+    chance = (1 - weight) * learned + weight * general
     return np.log(chance[1] / chance[0])
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text", documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Strings of a corpus that its own patterns label: matched values and plain words.
+    """Strings of a corpus that its own patterns label: matched values and all other tokens.
 
     A sample of about the given number of documents, chosen by a hash of the
     text, is enough for two tables of character pairs; smaller corpora are read
-    whole. Only training samples, finding does not.
+    whole. Only training samples, finding does not. Each string counts once, so
+    a key in many copies of a document does not become ordinary.
     """
     share = min(1.0, documents / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) < int(share * (1 << 20))).select(text_col)
@@ -96,14 +131,18 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", documents: int = T
             for text in batch.column(0).to_pylist():
                 text = text or ""
                 spans = base_spans(text)
-                values = {re.split(r"[^A-Za-z0-9+/_=-]+", text[a:b].rstrip("\"'"))[-1] for _, a, b in spans}
-                words = set(re.findall(r"[A-Za-z_-]{8,}", text)) - values
+                values = {_ASSIGNED.sub("", text[a:b]) if kind == "assign" else text[a:b] for kind, a, b in spans}
+                rest, at = [], 0
+                for _, a, b in spans:
+                    rest.append(text[at:a])
+                    at = max(at, b)
+                words = set(_TOKEN.findall(" ".join([*rest, text[at:]])))
                 texts += [*values, *words]
                 labels += [True] * len(values) + [False] * len(words)
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(labels, pa.bool_())],
                                              ["text", "is_secret"])
 
-    return sample.mapInArrow(label, "text string, is_secret boolean")
+    return sample.mapInArrow(label, "text string, is_secret boolean").distinct()
 
 
 def find(text: Column | str, model: np.ndarray) -> Column:
@@ -130,15 +169,22 @@ def find(text: Column | str, model: np.ndarray) -> Column:
 
 
 def _random_tokens(texts: pa.Array, model: np.ndarray) -> dict[int, list[tuple[int, int]]]:
-    """Byte spans of the tokens that the models take for random, by row."""
+    """Byte spans of the tokens that the models take for random, by row.
+
+    The likeliest stretch of a token counts, so a path before a key does not hide it.
+    """
     found: dict[int, list[tuple[int, int]]] = {}
     for block in blocks(texts):
         codes = _CODE[block.data]
         start, end, rows = block.spans(codes < len(ALPHABET))
-        long = end - start >= LEAST_LENGTH
-        for a, b, r in zip(start[long].tolist(), end[long].tolist(), rows[long].tolist()):
-            own = codes[a:b]
-            if model[own[:-1], own[1:]].sum() >= LEAST_RATIO:
+        ratios = np.zeros(len(codes) + 1)
+        ratios[1:-1] = model[codes[:-1], codes[1:]]
+        # No stretch of a token exceeds the sum of its positive ratios.
+        most = np.concatenate(([0.0], np.cumsum(np.maximum(ratios, 0))))
+        may = (end - start >= LEAST_LENGTH) & (most[end] - most[start + 1] >= LEAST_RATIO - 1e-6)
+        for a, b, r in zip(start[may].tolist(), end[may].tolist(), rows[may].tolist()):
+            sums = np.concatenate(([0.0], np.cumsum(ratios[a + 1:b])))
+            if (sums - np.minimum.accumulate(sums)).max() >= LEAST_RATIO:
                 at = int(block.offsets[r])
                 found.setdefault(block.first + r, []).append((a - at, b - at))
     return found
