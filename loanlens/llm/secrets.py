@@ -1,6 +1,6 @@
 """Find credentials in text: fixed patterns, and strings that look random.
 
-Beyond the patterns, every long unbroken token is scored by two character
+Beyond the patterns, every unbroken token is scored by two character
 Markov models, one of random strings and one of ordinary tokens: words, numbers,
 dates, paths and identifiers. A token with a stretch whose log-likelihood ratio
 is high is a secret however it is introduced.
@@ -30,8 +30,8 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 
 #: Characters of a token; the models read all others as one more.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
-#: Shortest token that the models judge, and the ratio (in nats) it must reach.
-LEAST_LENGTH = 20
+#: The ratio (in nats) that a token of any length must reach. Short tokens need no
+#: bound of their own: on held-out strings they are not reported wrongly more often.
 LEAST_RATIO = 14.0
 #: Pairs that the general frequencies count for in each context.
 PRIOR = 20.0
@@ -181,7 +181,7 @@ def _random_tokens(texts: pa.Array, model: np.ndarray) -> dict[int, list[tuple[i
         ratios[1:-1] = model[codes[:-1], codes[1:]]
         # No stretch of a token exceeds the sum of its positive ratios.
         most = np.concatenate(([0.0], np.cumsum(np.maximum(ratios, 0))))
-        may = (end - start >= LEAST_LENGTH) & (most[end] - most[start + 1] >= LEAST_RATIO - 1e-6)
+        may = most[end] - most[start + 1] >= LEAST_RATIO - 1e-6
         for a, b, r in zip(start[may].tolist(), end[may].tolist(), rows[may].tolist()):
             sums = np.concatenate(([0.0], np.cumsum(ratios[a + 1:b])))
             if (sums - np.minimum.accumulate(sums)).max() >= LEAST_RATIO:
