@@ -16,13 +16,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window as W, functions as F, types as T
 
+from loanlens.session import materialize
+
 #: Training documents a language, in expectation; each is read whole.
 TRAINING_DOCUMENTS = 5000
 #: Words, and letter groups of each length, that the model keeps a language.
 WORDS = 20_000
 GROUPS = 5000
 LONGEST = 4
-#: Unseen words whose scores a task remembers.
+#: Unseen words whose scores a task remembers, with up to ten languages; fewer with more.
 REMEMBERED = 300_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -44,7 +46,8 @@ class Model:
         self.tables: dict[int, dict[str, np.ndarray]] = {}
         for size, own in counts.groupby("size"):
             totals = own.groupby("lang")["total"].first().reindex(self.langs).fillna(1).to_numpy()
-            rare = np.log(0.5 / (totals + 1))
+            # Alike for all, or languages with few training words would win unseen ones.
+            rare = np.full(len(self.langs), np.log(0.5 / (totals.max() + 1)))
             table: dict[str, np.ndarray] = defaultdict(rare.copy)
             for lang, term, n in own[["lang", "term", "n"]].itertuples(index=False):
                 table[term][column[lang]] = np.log(n / (totals[column[lang]] + 1))
@@ -71,7 +74,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     shares = known.groupBy("lang").agg(F.least(F.lit(1.0), documents / F.count("*")).alias("share"))
-    sample = known.join(F.broadcast(shares.orderBy(F.desc("share")).limit(1000)), "lang").where(
+    # Stored first, so that Spark knows the size and need not shuffle texts for a few languages.
+    sample = known.join(materialize(shares, "language-shares"), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 
     def count(batches):
@@ -107,7 +111,8 @@ def identify(text: Column | str, model: Model) -> Column:
     def predict(batches):
         words = model.tables.get(0, {})
         place = {word: i for i, word in enumerate(words)}
-        scores = np.zeros((len(words) + REMEMBERED, len(model.langs)), np.float32)
+        remembered = REMEMBERED * 10 // max(10, len(model.langs))
+        scores = np.zeros((len(words) + remembered, len(model.langs)), np.float32)
         if words:
             scores[:len(words)] = list(words.values())
         for texts in batches:
