@@ -14,6 +14,7 @@ from loanlens.session import materialize
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?i)<link\b[^>]*\brel=["']?canonical\b[^>]*>"""
+_BASE = r"""(?i)<base\b[^>]*\bhref=[^>]*>"""
 _REFRESH = r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*>"""
 
 
@@ -42,15 +43,45 @@ def spelling_of(url: Column) -> Column:
     return F.when(host != "", F.concat(F.lit("//"), host, F.regexp_replace(path_of(url), r"(/|\.html?)$", "")))
 
 
+def resolve(base: Column, target: Column) -> Column:
+    """The full address of a link in the page at base, as browsers read it.
+
+    Null for links without a host, such as ``mailto:``, and for relative ones in
+    pages whose own address has no scheme or host.
+    """
+    root = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+", 0)
+    own, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"[?#].*$", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(base), r"^/(.*/)?", 1))
+    path = (F.when(own == "", path_of(base)).when(F.startswith(own, F.lit("/")), own)
+            .otherwise(F.concat(folder, own)))
+    steps = F.aggregate(
+        F.split(F.regexp_replace(path, "^/", ""), "/"), F.array().cast("array<string>"),
+        lambda done, x: F.when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(x == ".", done).otherwise(F.concat(done, F.array(x))))
+    steps = F.when(path.rlike(r"/\.\.?$"), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (root == ""), F.lit(None))
+            .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(root, "^[^:]*:", 0), target))
+            .otherwise(F.concat(root, F.lit("/"), F.array_join(steps, "/"), rest)))
+
+
 def links_in(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Canonical links and refresh redirects in pages, as source and target address.
 
-    Only absolute targets count; pages without an address or text have none.
+    Relative targets are resolved against the page's address, or its ``base``
+    element. Pages without an address or text have none.
     """
-    canonical = F.regexp_extract(F.regexp_extract(html_col, _CANONICAL, 0), r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)
+    href = r"""(?i)\bhref=["']?([^"'\s>]+)"""
+    canonical = F.regexp_extract(F.regexp_extract(html_col, _CANONICAL, 0), href, 1)
     refresh = F.regexp_extract(F.regexp_extract(html_col, _REFRESH, 0), r"""(?i)\burl=["']?([^"'\s>]+)""", 1)
-    return (pages.select(F.col(url_col).alias("source"), F.explode(F.array(canonical, refresh)).alias("target"))
-            .where("source is not null and locate('://', target) > 0"))
+    base = F.regexp_extract(F.regexp_extract(html_col, _BASE, 0), href, 1)
+    source = F.col(url_col)
+    # Lambdas name each value once; written out, the nested addresses would multiply the plan.
+    starts = F.transform(F.array(base), lambda b: F.coalesce(resolve(source, b), source))
+    targets = F.filter(F.array(canonical, refresh), lambda t: t != "")
+    links = F.flatten(F.transform(targets, lambda t: F.transform(starts, lambda start: resolve(start, t))))
+    return (pages.select(source.alias("source"), F.explode(links).alias("target"))
+            .where("source is not null and target is not null"))
 
 
 def decide_by_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -87,6 +87,23 @@ def test_blocks_reach_aliases_and_allow_wins(spark):
     assert url_filter.judge(pages.where("false"), rules, links.where("false")).count() == 0
 
 
+def test_relative_links_reach_the_rules(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    targets = {"/es/x": "http://a.net/es/x", "//b.net/es/y": "http://b.net/es/y", "c": "http://a.net/d/c",
+               "../es/./z/": "http://a.net/es/z/", "../../..": "http://a.net/", "?next=http://b.net/": "http://a.net/d/start?next=http://b.net/",
+               "https://c.net/e": "https://c.net/e", "mailto:x@a.net": None}
+    pages = spark.createDataFrame(
+        [(i, f"http://a.net/d/start?n={i}", refresh.format(t)) for i, t in enumerate(targets)]
+        + [(20, "http://a.net/other", '<base href="/es/"><link rel=canonical href="q">'), (21, "plain", refresh.format("/es/x"))],
+        "page_id long, url string, html string")
+    got = {r.source: r.target for r in url_filter.links_in(pages).collect()}
+    want = {f"http://a.net/d/start?n={i}": t for i, t in enumerate(targets.values()) if t}
+    assert got == {**want, "http://a.net/other": "http://a.net/es/q"}
+    rules = spark.createDataFrame([("net", "/es/", "block")], "host string, path string, verdict string")
+    start = pages.where("page_id = 0")
+    assert url_filter.judge(start, rules, url_filter.links_in(start)).first().verdict == "block"
+
+
 def test_archives_round_trip_in_chunks(spark, scratch):
     big = "".join(chr(97 + i * i % 23) for i in range(25_000)) + "\r\n\r\nWARC/1.1 é"
     rows = [(1, "http://a/", "same"), (2, "http://b/\r\nX: y", "same"), (3, None, big), (4, "u", None), (5, "u", ""), (6, "u", "same")]
