@@ -101,6 +101,11 @@ def rule_scores(m: Column) -> dict[str, Column]:
     }
 
 
+def step_of(score: Column) -> Column:
+    """The last cutoff step that a score reaches; fitting and judging both compare steps."""
+    return F.floor(score * STEPS + 1e-9).cast("int")
+
+
 def upper_bound(rejected: int, total: int, error: float) -> float:
     """Exact binomial upper confidence bound on a rate seen as rejected of total."""
     if rejected >= total:
@@ -131,7 +136,7 @@ def fit_cutoffs(labelled: DataFrame, rules: list[str], stratum: str = "stratum",
     """
     scored = labelled.where(F.col(good).isNotNull()).select(
         F.col(stratum).alias("stratum"), F.col(good).alias("good"),
-        F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.floor(F.col(r) * STEPS).cast("int").alias("step"))
+        F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), step_of(F.col(r)).alias("step"))
                             for r in rules))).alias("s"))
     counts = scored.groupBy("stratum", "s.rule", "s.step").agg(
         F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"))
@@ -207,7 +212,7 @@ def _with_verdict(docs: DataFrame, cutoffs: DataFrame, stratum: Column, m: Colum
                              F.struct(*(F.col(r) for r in scores)).alias("__cutoffs"))
     if renamed.count() <= SMALL_STRATA:
         renamed = F.broadcast(renamed)
-    over = F.array_compact(F.array(*(F.when(s >= F.col("__cutoffs")[r], F.lit(r)) for r, s in scores.items())))
+    over = F.array_compact(F.array(*(F.when(step_of(s) >= step_of(F.col("__cutoffs")[r]), F.lit(r)) for r, s in scores.items())))
     verdict = F.struct(base_failed(m).alias("base_failed"), over.alias("rejected_by"),
                        (~base_failed(m) & (F.size(over) == 0)).alias("kept"))
     return docs.join(renamed, stratum.eqNullSafe(F.col("__stratum")), "left").withColumn("__verdict", verdict)
