@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loanlens.llm import (
-    language, mixing, ngram_join, packing, quality_model, quality_rules, secrets, url_filter, vector_search, warc,
+    language, lexical_search, mixing, ngram_join, packing, quality_model, quality_rules, secrets, sharding, url_filter,
+    vector_search, warc,
 )
 from loanlens.session import materialize, scratch_path
 
@@ -110,3 +111,15 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.summarise(warc.read_chunks(files, with_data=False)).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of 24 shards of nearly equal size every document goes to, and its place there."""
+    placed = sharding.assign_shards(read(spark, folder, "documents"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of every benchmark item best."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
