@@ -16,13 +16,11 @@ components are then looked at, so no component is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F
+from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
+from loanlens.llm.batches import small_batches
 from loanlens.llm.components import connected_components
 from loanlens.llm.spans import mix, shingle_sets
 from loanlens.session import materialize
@@ -37,8 +35,6 @@ MOST_MATCHES = 4
 VERIFY_COST = 8.0
 #: A token in more documents than this is spread over several window groups.
 HOT_TOKEN = 20_000
-#: Rows that a Python worker gets at once; a row can hold a long text or its whole set.
-BATCH_ROWS = 1000
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -67,31 +63,29 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Rows equal in id and text count as one document.
     """
     members = _members(docs, id_col, text_col, size, percent)
-    chosen = (members.where("n > 0").groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("k"))
-              .select("k.*").union(members.where("n = 0").select("id", "text_hash").distinct()))
-    chosen = chosen.select(F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"))
+    counted = members.groupBy("n", "component", "id", "text_hash").agg(F.count("*").alias("rows"))
+    chosen = (counted.where("n > 0").groupBy("component").agg(F.min(F.struct("id", "text_hash", "rows")).alias("k"))
+              .select("k.*").union(counted.where("n = 0").select("id", "text_hash", "rows")))
+    chosen = materialize(chosen, "chosen")
     rows = docs.withColumn("__key", F.xxhash64(text_col))
-    kept = rows.join(chosen, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__text_hash")), "left_semi")
-    return kept.dropDuplicates([id_col, "__key"]).select(*docs.columns)
 
+    def among(which: DataFrame) -> DataFrame:
+        which = which.select(F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"))
+        return rows.join(which, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__text_hash")), "left_semi")
 
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Jobs that run inside hand BATCH_ROWS rows at once to Python."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, BATCH_ROWS)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    # Only rows that repeat both id and text have to meet to leave one of them.
+    repeated = chosen.where("rows > 1")
+    kept = among(chosen.where("rows = 1"))
+    if not repeated.isEmpty():
+        kept = kept.union(among(repeated).dropDuplicates([id_col, "__key"]))
+    return kept.select(*docs.columns)
 
 
 def _members(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """Every row's id, text hash, set size and the node that labels its component."""
-    with _small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession):
         profiles, parts = _components(docs, id_col, text_col, size, percent)
-    return (profiles.drop("sketch").join(parts, "node", "left")
+    return (profiles.select("id", "text_hash", "n", "node").join(parts, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
 
 
@@ -102,16 +96,17 @@ def _components(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
     profile = _profile(levels, size, percent)
     profiles = materialize(
         rows.select("id", F.xxhash64("text").alias("text_hash"), profile("text").alias("p"))
-        .select("id", "text_hash", "p.n", "p.node", "p.sketch"), "profiles")
-    nodes = (rows.select(profile("text").alias("p")).select("p.*").where("n > 0").groupBy("node")
+        .select("id", "text_hash", "p.*"), "profiles")
+    nodes = (profiles.where("n > 0").groupBy("node")
              .agg(*(F.first(c).alias(c) for c in ("n", "need", "typical", "prefix"))))
     postings = materialize(_shared_postings(nodes, levels), "postings")
     first = profiles.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     first = materialize(first.select("node", _mark("id").alias("mark"), "sketch"), "representatives")
 
-    links = materialize(_verify(_hub_pairs(postings, percent), rows, first, size, percent), "links")
+    links, sets = _verify(_hub_pairs(postings, percent), rows, first, size, percent)
+    links = materialize(links, "links")
     parts = connected_components(links)
-    rest = _verify(_pairs_between(postings, parts, percent), rows, first, size, percent)
+    rest, _ = _verify(_pairs_between(postings, parts, percent), rows, first, size, percent, sets)
     return profiles, materialize(connected_components(links.union(rest)), "components")
 
 
@@ -307,8 +302,9 @@ def _sets_of(wanted: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     return rows.select(_mark("id").alias("at"), "text").mapInArrow(pick, "node long, tokens binary")
 
 
-def _verify(pairs: DataFrame, rows: DataFrame, first: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keep the pairs whose whole sets overlap enough.
+def _verify(pairs: DataFrame, rows: DataFrame, first: DataFrame, size: int, percent: int,
+            sets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Keep the pairs whose whole sets overlap enough; also returns all sets read so far.
 
     Small sketches bound the overlap from above, so most pairs that only share a
     passage are settled before any whole set is read.
@@ -334,5 +330,9 @@ def _verify(pairs: DataFrame, rows: DataFrame, first: DataFrame, size: int, perc
         return pairs.where(F.arrow_udf(test, "boolean")(f"a_{column}", f"b_{column}")).select("a", "b").distinct()
 
     pairs = materialize(beside(pairs, first, "sketch", may_overlap), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
-    return beside(pairs, materialize(_sets_of(wanted, rows, size), "sets"), "tokens", overlaps)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if sets is not None:
+        wanted = wanted.join(sets, "node", "left_anti")
+    read = materialize(_sets_of(wanted.join(first, "node"), rows, size), "sets")
+    sets = read if sets is None else sets.union(read)
+    return beside(pairs, sets, "tokens", overlaps), sets

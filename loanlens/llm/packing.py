@@ -11,15 +11,17 @@ between epochs each island's best packing moves on to the next island.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window as W, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window as W, functions as F, types as T
 
 from loanlens.session import materialize
 
@@ -27,8 +29,14 @@ from loanlens.session import materialize
 SHARD_PIECES = 8192
 ISLANDS = 2
 EPOCHS = 2
-POPULATION = 4
-GENERATIONS = 6
+POPULATION = 8
+GENERATIONS = 40
+#: Generations without a fuller best packing after which an island rests.
+PATIENCE = 8
+#: Largest share of a packing's sequences, the emptiest ones, that crossover breaks up.
+BROKEN_UP = 0.3
+#: How far chance may change the sizes that documents are ordered by.
+BLUR = 0.6
 
 #: Where the vocabulary splits a text before merging bytes.
 _PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -37,21 +45,30 @@ _PIECES = T.ArrayType(T.StructType([
     T.StructField("length", T.IntegerType()), T.StructField("ids_crc32", T.LongType())]))
 
 
-def byte_bpe(rank_file: bytes) -> Callable[[str], list[int]]:
+def byte_bpe(rank_file: bytes, special: Mapping[str, int]) -> Callable[[str], list[int]]:
     """The encoder of a vocabulary given as lines of a base64 token and its rank.
 
-    Strings that name special tokens are ordinary text.
+    Where a text holds the name of a special token, it gets that token's id.
     """
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    ranks = {token: rank for token, rank in ranks.items() if rank not in set(special.values())}
+    coder = tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
+    return partial(coder.encode, allowed_special="all")
+
+
+def special_tokens(spark: SparkSession, tokenizer_path: str) -> dict[str, int]:
+    """Names and ids of the special tokens that a tokenizer's JSON file defines."""
+    file = spark.read.format("binaryFile").load(tokenizer_path).first()["content"]
+    return {token["content"]: token["id"] for token in json.loads(bytes(file)).get("added_tokens", [])}
 
 
 def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048,
-                  id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", end_id: int = 0,
+                  special: Mapping[str, int] | None = None) -> DataFrame:
     """Tokenise whole texts, end each with end_id, and cut the longer ones.
 
     ranks_path names the vocabulary as base64 tokens with ranks, readable by the
-    session's file systems. Returns one row a piece: id, ``piece``, ``start``,
+    session's file systems, and special the special tokens, if any. Returns one row a piece: id, ``piece``, ``start``,
     ``length`` and ``ids_crc32`` of its ids. A null text is an empty one: a
     single piece with the end id. Only a document's first piece may be shorter
     than the capacity when there are several.
@@ -60,7 +77,7 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048,
     shared = docs.sparkSession.sparkContext.broadcast(bytes(ranks))
 
     def cut(parts):
-        encode = byte_bpe(shared.value)
+        encode = byte_bpe(shared.value, special or {})
         for texts in parts:
             rows = []
             for text in texts:
@@ -80,9 +97,10 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048,
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", special: Mapping[str, int] | None = None) -> DataFrame:
     """Tokenise, cut and pack whole documents; see cut_documents() and pack()."""
-    return pack(materialize(cut_documents(docs, ranks_path, capacity, id_col, text_col), "pieces"), capacity)
+    pieces = cut_documents(docs, ranks_path, capacity, id_col, text_col, special=special)
+    return pack(materialize(pieces, "pieces"), capacity)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, seed: int = 7) -> DataFrame:
@@ -220,7 +238,11 @@ def best_fit(sizes: np.ndarray, order: np.ndarray, capacity: int) -> Packing:
 
 
 def cross(sizes: np.ndarray, donor: Packing, other: Packing, capacity: int, rng: np.random.Generator) -> Packing:
-    """Inject some of the donor's fullest sequences into the other packing."""
+    """Inject some of the donor's fullest sequences into the other packing.
+
+    The other's emptiest sequences are broken up as well, so that their documents
+    can find better company.
+    """
     fullest = np.argsort(donor.room, kind="stable")[:max(1, len(donor.groups) // 2)]
     chosen = rng.choice(fullest, max(1, len(fullest) // 2), replace=False)
     child, taken = Packing(capacity), np.zeros(len(sizes), bool)
@@ -228,26 +250,38 @@ def cross(sizes: np.ndarray, donor: Packing, other: Packing, capacity: int, rng:
         child.add_group(list(donor.groups[group]), capacity - donor.room[group])
         taken[donor.groups[group]] = True
     displaced = []
+    poor = np.quantile(other.room, 1 - BROKEN_UP * rng.random())
     for items, room in zip(other.groups, other.room):
-        if taken[items].any():
+        if room > poor or taken[items].any():
             displaced += [i for i in items if not taken[i]]
         else:
             child.add_group(list(items), capacity - room)
-    for item in sorted(displaced, key=lambda i: -sizes[i]):
+    displaced = np.array(displaced, np.int64)
+    for item in displaced[np.argsort(-sizes[displaced] * (1 + BLUR * rng.random(len(displaced))), kind="stable")].tolist():
         child.place(item, int(sizes[item]))
     return child
 
 
 def evolve(sizes: np.ndarray, population: list[Packing], capacity: int, rng: np.random.Generator) -> list[Packing]:
-    """Improve a population (a fresh one where there is none), best first."""
-    while len(population) < POPULATION:
-        blur = sizes * (1 + 0.1 * len(population) * rng.random(len(sizes)))
-        population.append(best_fit(sizes, np.argsort(-blur, kind="stable"), capacity))
+    """Improve a population (a fresh one where there is none), best first.
+
+    Stops as soon as a packing has no sequence more than the total size needs, or
+    after PATIENCE generations without a better one.
+    """
     least = -(-int(sizes.sum()) // capacity)
+    done = lambda: any(len(p.groups) <= least for p in population)
+    while len(population) < POPULATION and not done():
+        blur = sizes * (1 + BLUR * len(population) * rng.random(len(sizes)))
+        population.append(best_fit(sizes, np.argsort(-blur, kind="stable"), capacity))
+    best, waited = 0, 0
     for _ in range(GENERATIONS):
         population.sort(key=Packing.fitness, reverse=True)
-        if len(population[0].groups) <= least:
+        waited = waited + 1 if len(population[0].groups) == best else 0
+        best = len(population[0].groups)
+        if done() or waited >= PATIENCE:
             break
         a, b = rng.choice(POPULATION, 2, replace=False)
-        population[-1] = cross(sizes, population[a], population[b], capacity, rng)
+        child = cross(sizes, population[a], population[b], capacity, rng)
+        if child.fitness() > population[-1].fitness():
+            population[-1] = child
     return sorted(population, key=Packing.fitness, reverse=True)

@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from loanlens.llm.batches import small_batches
 from loanlens.llm.spans import Block, blocks, mix, windows
 from loanlens.session import materialize
 
@@ -182,14 +183,16 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               stratum_col: str = "lang", label_col: str = "quality") -> DataFrame:
-    """The documents that judge() keeps, with their own columns unchanged."""
-    good = labels.select(F.col(id_col).alias("__label_id"), F.col(label_col).alias("__label"))
-    sample = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), text_col)
-    sample = sample.join(good, F.col("id") == F.col("__label_id"), "left_semi")
-    measured = sample.select("id", "stratum", measure(text_col).alias("m"))
-    cutoffs = _cutoffs_for(measured, labels, id_col, label_col)
-    judged = _with_verdict(docs.withColumn("__measures", measure(text_col)), cutoffs,
-                           F.col(stratum_col), F.col("__measures"))
+    """The documents that judge() keeps, with their own columns unchanged.
+
+    The documents are stored once with their measures, so texts are measured
+    once and only measures meet the labels.
+    """
+    with small_batches(docs.sparkSession):
+        measured = materialize(docs.withColumn("__measures", measure(text_col)), "measured-documents")
+    cutoffs = _cutoffs_for(measured.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"),
+                                           F.col("__measures").alias("m")), labels, id_col, label_col)
+    judged = _with_verdict(measured, cutoffs, F.col(stratum_col), F.col("__measures"))
     return judged.where("__verdict.kept").select(*docs.columns)
 
 

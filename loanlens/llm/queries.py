@@ -39,8 +39,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document stands in sequences of 2048 tokens."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    packed = packing.pack_documents(read(spark, folder, "documents"), ranks)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    packed = packing.pack_documents(read(spark, folder, "documents"), f"{vocabulary}.tiktoken",
+                                    special=packing.special_tokens(spark, f"{vocabulary}.json"))
     return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
                          "ids_crc32", "sequence_id", "offset")
 

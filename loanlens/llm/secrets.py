@@ -30,9 +30,11 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 
 #: Characters of a token; the models read all others as one more.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
-#: The ratio (in nats) that a token of any length must reach. Short tokens need no
-#: bound of their own: on held-out strings they are not reported wrongly more often.
-LEAST_RATIO = 14.0
+#: A token counts as random with as much evidence as a random string has on
+#: average in this many pairs of letters and digits. Names that mix letters,
+#: capitals and digits, such as those of models and protocols, have less; of random
+#: keys of 16 characters nine in ten have more, of longer ones nearly all.
+RANDOM_PAIRS = 11
 #: Pairs that the general frequencies count for in each context.
 PRIOR = 20.0
 #: How ordinary tokens go on after a small letter, a capital, a digit and a sign:
@@ -174,6 +176,7 @@ def _random_tokens(texts: pa.Array, model: np.ndarray) -> dict[int, list[tuple[i
     The likeliest stretch of a token counts, so a path before a key does not hide it.
     """
     found: dict[int, list[tuple[int, int]]] = {}
+    least = RANDOM_PAIRS * model[:62, :62].mean()
     for block in blocks(texts):
         codes = _CODE[block.data]
         start, end, rows = block.spans(codes < len(ALPHABET))
@@ -181,10 +184,10 @@ def _random_tokens(texts: pa.Array, model: np.ndarray) -> dict[int, list[tuple[i
         ratios[1:-1] = model[codes[:-1], codes[1:]]
         # No stretch of a token exceeds the sum of its positive ratios.
         most = np.concatenate(([0.0], np.cumsum(np.maximum(ratios, 0))))
-        may = most[end] - most[start + 1] >= LEAST_RATIO - 1e-6
+        may = most[end] - most[start + 1] >= least - 1e-6
         for a, b, r in zip(start[may].tolist(), end[may].tolist(), rows[may].tolist()):
             sums = np.concatenate(([0.0], np.cumsum(ratios[a + 1:b])))
-            if (sums - np.minimum.accumulate(sums)).max() >= LEAST_RATIO:
+            if (sums - np.minimum.accumulate(sums)).max() >= least:
                 at = int(block.offsets[r])
                 found.setdefault(block.first + r, []).append((a - at, b - at))
     return found

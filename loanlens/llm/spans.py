@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; only a single longer text makes a larger block.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Texts copied at once out of a larger batch.
 _SLICE_ROWS = 256
 

@@ -36,11 +36,13 @@ def path_of(url: Column) -> Column:
 def spelling_of(url: Column) -> Column:
     """What all spellings of one address share.
 
-    Scheme, a leading ``www.`` or ``m.``, query, fragment, a closing slash and
-    ``.html`` do not count. Null for null and for addresses without a host.
+    Scheme, a leading ``www.`` or ``m.``, fragment, a closing slash and ``.html``
+    do not count; the query does, as it often names the page. Null for null and
+    for addresses without a host.
     """
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    return F.when(host != "", F.concat(F.lit("//"), host, F.regexp_replace(path_of(url), r"(/|\.html?)$", "")))
+    query = F.regexp_extract(_after_scheme(url), r"^[^?#]*(\?[^#]+)", 1)
+    return F.when(host != "", F.concat(F.lit("//"), host, F.regexp_replace(path_of(url), r"(/|\.html?)$", ""), query))
 
 
 def resolve(base: Column, target: Column) -> Column:

@@ -20,9 +20,9 @@ def test_pieces_hold_the_tokenizers_ids_and_sequences_are_full(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    reference.encode_special_tokens = True
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    packed = packing.pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken").toPandas()
+    special = packing.special_tokens(spark, f"{folder}/byte_bpe_50k.json")
+    packed = packing.pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken", special=special).toPandas()
     for i, text in enumerate(TEXTS):
         ids = np.array(reference.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
         own = packed[packed.doc_id == i].sort_values("piece")
@@ -47,6 +47,15 @@ def test_evolution_beats_or_equals_best_fit():
         assert all(sizes[g].sum() + room == 1000 for g, room in zip(best.groups, best.room))
 
 
+def test_evolution_improves_on_best_fit_where_sizes_are_hard():
+    rng = np.random.default_rng(2)
+    sizes = rng.integers(400, 1100, 1500)
+    plain = packing.best_fit(sizes, np.argsort(-sizes, kind="stable"), 2048)
+    best = packing.evolve(sizes, [], 2048, rng)[0]
+    assert len(best.groups) <= 0.99 * len(plain.groups)
+    assert sorted(i for g in best.groups for i in g) == list(range(1500))
+
+
 def test_search_finds_nearly_all_nearest(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 400)
     rng = np.random.default_rng(2)
@@ -73,7 +82,7 @@ def test_search_finds_nearly_all_nearest(spark, monkeypatch):
 def test_blocks_reach_aliases_and_allow_wins(spark):
     rows = [(1, "http://bad.net/es/1", None), (2, "https://mirror.org/a", "<link rel='canonical' href='http://hop.org/b'>"),
             (3, "http://hop.org/b", '<meta http-equiv="refresh" content="0; url=http://bad.net/es/1">'),
-            (4, "https://www.mirror.org/a/?q=1#top", ""), (5, "http://clean.org/", ""), (6, None, None), (7, "no scheme", ""),
+            (4, "https://www.mirror.org/a/#top", ""), (5, "http://clean.org/", ""), (6, None, None), (7, "no scheme", ""),
             (8, "http://WWW.Example.com/en/x", '<link rel="canonical" href="http://bad.net/es/1">'), (9, "http://com", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     rules = spark.createDataFrame(queries.URL_RULES, "host string, path string, verdict string")
@@ -87,6 +96,15 @@ def test_blocks_reach_aliases_and_allow_wins(spark):
     assert url_filter.judge(pages.where("false"), rules, links.where("false")).count() == 0
 
 
+def test_pages_that_differ_in_their_query_are_no_aliases(spark):
+    link = "<link rel='canonical' href='http://bad.net/es/1'>"
+    pages = spark.createDataFrame([(1, "http://a.org/view?id=1", link), (2, "http://a.org/view?id=2", ""), (3, "http://a.org/view", ""),
+                                   (4, "https://www.a.org/view?id=1#top", "")], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("net", "/es/", "block")], "host string, path string, verdict string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(pages, rules, url_filter.links_in(pages)).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow", 4: "block"}
+
+
 def test_relative_links_reach_the_rules(spark):
     refresh = '<meta http-equiv="refresh" content="0; url={}">'
     targets = {"/es/x": "http://a.net/es/x", "//b.net/es/y": "http://b.net/es/y", "c": "http://a.net/d/c",
