@@ -39,7 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and place their pieces in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return packing.pack_documents(docs, f"{vocabulary}.tiktoken",
+                                  special=packing.special_tokens(spark, f"{vocabulary}.json"))
 
 
 STAGES = [
