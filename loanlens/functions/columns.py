@@ -26,6 +26,11 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def utc_day(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+
+
 def bin_start(x: Column | str, width: int) -> Column:
     """Start of the width-wide bin holding x, flooring downwards (-1 is in bin
     -width). Null and NaN give null, so missing values form one null bin."""

@@ -44,15 +44,15 @@ def _offsets(sorted_df: DataFrame, size: Column) -> DataFrame:
         _PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
 
 
-def _restart_per_group(df: DataFrame, total: str, step: Column,
-                       groups: Sequence[str]) -> DataFrame:
-    """Turn a global running total into one that restarts for every group."""
+def _restart_per_group(df: DataFrame, steps: dict[str, Column], groups: Sequence[str]) -> DataFrame:
+    """Turn global running totals, given with each row's own part, into totals
+    that restart for every group. All of them share one join."""
     keys = [f"_g{i}" for i in range(len(groups))]
     bases = df.groupBy(*[F.col(g).alias(k) for g, k in zip(groups, keys)]).agg(
-        F.min(F.col(total) - step).alias("_base"))
+        *[F.min(F.col(total) - step).alias(f"_base{i}") for i, (total, step) in enumerate(steps.items())])
     cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
-    joined = df.join(bases, cond, "inner")
-    return joined.withColumn(total, F.col(total) - F.col("_base")).drop("_base", *keys)
+    restarted = {total: F.col(total) - F.col(f"_base{i}") for i, total in enumerate(steps)}
+    return df.join(bases, cond, "inner").withColumns(restarted).drop(*keys, *[f"_base{i}" for i in range(len(steps))])
 
 
 def rank_domain(df: DataFrame, order_by: Sequence[Column | str], name: str = "position") -> DataFrame:
@@ -77,7 +77,7 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str],
     out = s.join(F.broadcast(offsets), _PART).withColumn(
         name, F.col("_offset") + local + F.lit(1)).drop(_ROW, _PART, "_offset")
     if partition_by:
-        out = _restart_per_group(out, name, F.lit(1), partition_by)
+        out = _restart_per_group(out, {name: F.lit(1)}, partition_by)
     return out
 
 
@@ -99,12 +99,10 @@ def with_running_total(df: DataFrame, order_by: Sequence[Column | str],
     within = Window.partitionBy(_PART).orderBy(_ROW).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     out = s.join(F.broadcast(offsets), _PART)
-    for i, (w, n) in enumerate(zip(weights, names)):
-        out = out.withColumn(n, F.col(f"_offset{i}") + F.sum(w).over(within))
+    out = out.withColumns({n: F.col(f"_offset{i}") + F.sum(w).over(within) for i, (w, n) in enumerate(zip(weights, names))})
     out = out.drop(_ROW, _PART, *[f"_offset{i}" for i in range(len(weights))])
-    for w, n in zip(weights, names):
-        if partition_by:
-            out = _restart_per_group(out, n, F.col(w), partition_by)
+    if partition_by:
+        out = _restart_per_group(out, {n: F.col(w) for w, n in zip(weights, names)}, partition_by)
     return out
 
 
