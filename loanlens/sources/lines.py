@@ -7,7 +7,7 @@ the lines it could not parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import NUMBER_PATTERN, number_fields
@@ -23,16 +23,25 @@ MEMBER_PATTERN = r"^[0-9]+,[^,\s]+$"
 def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Every line of every file under ``paths`` as (file, line_no, line).
 
-    Line numbers come from whole-file reads, so each file is one task; use
-    this for many modest files such as list snapshots, not for single huge
-    files. A final newline ends the last line; an empty file has no lines.
+    Large files are read in byte ranges by several tasks. A first pass counts the
+    lines of each range, and the sums of the ranges before it number the lines, so
+    no file is ever held whole. A final newline ends the last line; an empty file
+    has no lines.
     """
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.input_file_name().alias("file"), F.regexp_replace("value", "\n$", "").alias("value"),
-        (F.length("value") > 0).alias("_has_bytes"))
-    split = raw.where("_has_bytes").select(
-        "file", F.posexplode(F.split(F.col("value"), "\n")).alias("i", "line"))
-    return split.select("file", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+    lines = _lines_by_range(spark, paths)
+    ranges = lines.groupBy("file", "range").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select("file", "range", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return lines.join(starts, ["file", "range"]).select(
+        "file", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "line")
+
+
+def _lines_by_range(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Lines with the start of the byte range that holds them; ``_row`` numbers
+    the lines of one range without gaps."""
+    return spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
 
 
 def read_unnumbered_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
