@@ -6,7 +6,10 @@ import atexit
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -92,6 +95,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def side_by_side(*steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and return their results in order.
+
+    Chains of small jobs leave most cores idle; running two or three together
+    fills them. Each step must only start Spark jobs and read shared state.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [job.result() for job in [pool.submit(inheritable_thread_target(step)) for step in steps]]
+
+
 def store_table(df: DataFrame, table: str) -> str:
     """Store df like ``materialize``, as the only table of a new data folder,
     and return that folder's path."""
