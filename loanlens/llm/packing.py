@@ -15,7 +15,6 @@ import json
 import zlib
 from array import array
 from collections.abc import Callable, Iterator, Mapping
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -53,7 +52,12 @@ def byte_bpe(rank_file: bytes, special: Mapping[str, int]) -> Callable[[str], li
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
     ranks = {token: rank for token, rank in ranks.items() if rank not in set(special.values())}
     coder = tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
-    return partial(coder.encode, allowed_special="all")
+
+    def encode(text: str) -> list[int]:
+        # Looking for special tokens is slow, and hardly any text names one.
+        return coder.encode(text, allowed_special="all") if any(name in text for name in special) else coder.encode_ordinary(text)
+
+    return encode
 
 
 def special_tokens(spark: SparkSession, tokenizer_path: str) -> dict[str, int]:
