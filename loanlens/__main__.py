@@ -13,13 +13,14 @@ import argparse
 import inspect
 
 from loanlens.plans import (
-    applications, balancing, evaluation, feed, history, membership, monthly, preparation, profiling, risk_factors, vectors,
+    applications, balancing, evaluation, feed, history, membership, model_choice, monthly, preparation, profiling,
+    risk_factors, vectors,
 )
 from loanlens.session import build_session
 from loanlens.streaming import jobs as streaming
 
 _MODULES = [applications, profiling, feed, membership, vectors, evaluation, preparation, history, monthly,
-            balancing, risk_factors, streaming]
+            balancing, model_choice, risk_factors, streaming]
 
 
 def available_jobs() -> dict[str, object]:
