@@ -24,12 +24,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     With a schema, CSV columns are found by their header name in any order and
     letter case, and then cast, so no inference pass runs; a column that the
     header lacks is an error, and columns outside the schema are left out.
-    Quoted fields may hold separators, quotes and line breaks.
+    Quoted fields may hold separators, quotes and line breaks. Only files with
+    such line breaks are parsed in one task each; others are split among many.
     """
     if fmt != "csv":
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.format(fmt).load(path)
-    raw = spark.read.options(header=header, inferSchema=schema is None, multiLine=True, escape='"').csv(path)
+    raw = spark.read.options(header=header, inferSchema=schema is None, multiLine=_breaks_fields(spark, path), escape='"').csv(path)
     if schema is None:
         return raw
     found = {c.strip().lower(): c for c in reversed(raw.columns)}
@@ -38,6 +39,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return raw.select(*[raw[f"`{found[f.name.lower()]}`"].try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _breaks_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a line may end inside a quoted field: it then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Replace NaN by null in every floating column, leaving the rest as is."""
     cols = []

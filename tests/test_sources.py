@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import euclidean_checked
 from loanlens.plans import feed
 from loanlens.sources.lines import read_labels, read_vectors
-from loanlens.sources.tables import read_fields
+from loanlens.sources.tables import read_fields, read_table
 
 
 def test_read_fields_handles_quotes_and_empty_last(spark, scratch):
@@ -17,6 +17,23 @@ def test_read_fields_handles_quotes_and_empty_last(spark, scratch):
     assert got == [(False, 0), (True, None)]
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    rows = [(str(i), f'a "quoted", text {i}') for i in range(20_000)]
+    body = "id,text\n" + "".join('{},"{}"\n'.format(i, t.replace('"', '""')) for i, t in rows)
+    for name, more in (("plain.csv", []), ("broken.csv", [("x", "two\nlines")])):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(body + "".join(f'{i},"{t}"\n' for i, t in more))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        for name, more in (("plain.csv", []), ("broken.csv", [("x", "two\nlines")])):
+            df = read_table(spark, os.path.join(scratch, name), fmt="csv")
+            tasks = df.select(F.spark_partition_id()).distinct().count()
+            assert tasks == 1 if more else tasks > 4
+            assert sorted((str(i), t) for i, t in df.collect()) == sorted(rows + more)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_vector_and_label_files(spark, scratch):
     os.makedirs(os.path.join(scratch, "train"))
     with open(os.path.join(scratch, "train", "00000.txt"), "w") as f:
