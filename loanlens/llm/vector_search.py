@@ -2,8 +2,8 @@
 
 Distinct vectors are dealt at random into shards of bounded size. Each shard
 gets a hierarchical navigable small-world graph, stored as one flat array of
-neighbour positions per vector and layer. Queries run in blocks against every
-shard, and the shards' results are merged.
+neighbour positions per vector and layer. A task holds one shard and streams
+the queries through it, and the shards' results are merged.
 
 The measure is the inner product. Inside a shard, vectors get one more
 component that makes them equally long, which turns the largest inner product
@@ -12,15 +12,19 @@ into the smallest distance, so the graph can be built for any lengths.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window as W, functions as F
 
 from loanlens.session import materialize
 
-#: Expected vectors a shard, and queries that meet a shard in one task.
+#: Expected vectors a shard.
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 4096
+#: Tasks wanted for each core. Only while there are fewer shards than that are
+#: shards copied, each copy taking a share of the queries.
+TASKS_A_CORE = 2
 #: Links a vector keeps from its nearest ones; with links back, twice as many.
 LINKS = 24
 #: Nearest vectors looked at to choose links, and kept while searching.
@@ -74,35 +78,18 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec
     """
     asked = materialize(usable_vectors(queries, id_col, vector_col), "queries")
     distinct = asked.groupBy("vector").agg(F.min("id").alias("key"))
-    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
-    distinct = materialize(distinct.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")), "questions")
-    shards = index.select(F.col("shard").alias("visited")).distinct()
-    spread = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    visits = shards.withColumn("block", spread).join(distinct, "block").select("visited", F.col("block").alias("part"), "key", "vector")
-
-    def visit(nodes: pa.Table, asking: pa.Table) -> pa.Table:
-        keys, ids, scores = [], [], []
-        if nodes.num_rows and asking.num_rows:
-            nodes = nodes.sort_by([("place", "ascending")])
-            data = np.array(nodes.column("vector").to_pylist(), np.float32)
-            wanted = np.array([v if len(v) == data.shape[1] else [0.0] * data.shape[1]
-                               for v in asking.column("vector").to_pylist()], np.float32)
-            fits = np.array([len(v) == data.shape[1] for v in asking.column("vector").to_pylist()])
-            members, links = nodes.column("ids").to_pylist(), nodes.column("links").to_pylist()
-            found = search_graph(data, links, wanted, k + 1)
-            for key, question, fit, near in zip(asking.column("key").to_pylist(), wanted, fits, found):
-                near = near[near >= 0] if fit else near[:0]
-                exact = data[near].astype(np.float64) @ question.astype(np.float64)
-                best = sorted((-s, i) for s, at in zip(exact.tolist(), near.tolist()) for i in members[at])[:k + 1]
-                keys += [key] * len(best)
-                ids += [i for _, i in best]
-                scores += [-s for s, _ in best]
-        return pa.table({"key": pa.array(keys, pa.int64()), "near": pa.array(ids, pa.int64()),
-                         "score": pa.array(scores, pa.float64())})
-
-    placed = index.withColumn("block", spread)
-    found = (placed.groupBy("shard", "block").cogroup(visits.groupBy("visited", "part"))
-             .applyInArrow(visit, "key long, near long, score double"))
+    distinct = materialize(distinct, "questions")
+    number = F.split_part("shard", F.lit("-"), F.lit(2)).cast("int")
+    n_shards = (index.agg(F.max(number)).first()[0] or 0) + 1
+    copies = -(-TASKS_A_CORE * index.sparkSession.sparkContext.defaultParallelism // n_shards)
+    nodes = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    # Every shard with vectors of a query's length answers it.
+    asking = distinct.withColumn("copy", F.pmod(F.xxhash64("key"), F.lit(copies)).cast("int")).withColumn(
+        "shard", F.explode(F.transform(F.sequence(F.lit(0), F.lit(n_shards - 1)), lambda i: F.concat_ws("-", F.size("vector"), i))))
+    # Sorted, a shard's vectors come before the queries that it answers.
+    met = (nodes.unionByName(asking, allowMissingColumns=True).repartition(n_shards * copies, "shard", "copy")
+           .sortWithinPartitions("shard", "copy", F.asc_nulls_last("place")))
+    found = met.mapInArrow(lambda batches: _answers(batches, k + 1), "key long, near long, score double")
     order = [F.desc("score"), F.asc("near")]
     merged = (found.withColumn("r", F.row_number().over(W.partitionBy("key").orderBy(*order)))
               .where(F.col("r") <= k + 1).drop("r"))
@@ -112,6 +99,49 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec
             .select("query_id", "rank", F.col("near").alias(id_col), "score"))
 
 
+def _answers(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Hold one shard at a time and answer the queries that follow its vectors."""
+    held, parts, shard = None, [], None
+    for batch in batches:
+        owner = list(zip(batch.column("shard").to_pylist(), batch.column("copy").to_pylist()))
+        asks = np.array(batch.column("place").is_null())
+        starts = [i for i in range(len(owner)) if i == 0 or owner[i] != owner[i - 1] or asks[i] != asks[i - 1]]
+        for start, end in zip(starts, [*starts[1:], len(owner)]):
+            if owner[start] != held:
+                held, parts, shard = owner[start], [], None
+            part = batch.slice(start, end - start)
+            if not asks[start]:
+                parts.append(part)
+                continue
+            if parts:
+                shard, parts = _Shard(pa.Table.from_batches(parts)), []
+            if shard is not None:
+                yield shard.answer(part, k)
+
+
+class _Shard:
+    """One shard's vectors and graph, ready for searching."""
+
+    def __init__(self, nodes: pa.Table):
+        self.data = np.array(nodes.column("vector").to_pylist(), np.float32)
+        self.members = nodes.column("ids").to_pylist()
+        self.layers, self.entry = graph_layers(nodes.column("links").to_pylist())
+
+    def answer(self, asking: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        keys, ids, scores = [], [], []
+        wanted = np.array(asking.column("vector").to_pylist(), np.float32)
+        found = search_graph(self.data, self.layers, self.entry, wanted, k)
+        for key, question, near in zip(asking.column("key").to_pylist(), wanted, found):
+            near = near[near >= 0]
+            exact = self.data[near].astype(np.float64) @ question.astype(np.float64)
+            best = sorted((-s, i) for s, at in zip(exact.tolist(), near.tolist()) for i in self.members[at])[:k]
+            keys += [key] * len(best)
+            ids += [i for _, i in best]
+            scores += [-s for s, _ in best]
+        return pa.record_batch({"key": pa.array(keys, pa.int64()), "near": pa.array(ids, pa.int64()),
+                                "score": pa.array(scores, pa.float64())})
+
+
 def _level_out(data: np.ndarray) -> np.ndarray:
     """Add the component that gives all vectors the length of the longest."""
     squares = np.einsum("nd,nd->n", data, data, dtype=np.float64)
@@ -163,18 +193,23 @@ def _link_layer(points: np.ndarray) -> list[np.ndarray]:
     return np.split(b, np.searchsorted(a, np.arange(1, n)))
 
 
-def search_graph(data: np.ndarray, links: list[list[list[int]]], queries: np.ndarray, k: int) -> np.ndarray:
-    """Positions of about the k best vectors for each query; -1 where fewer exist."""
+def graph_layers(links: list[list[list[int]]]) -> tuple[list[np.ndarray], int]:
+    """Each layer's neighbour positions as one flat array, filled up with -1, and
+    the vector where a search starts."""
     depth = np.array([len(x) for x in links])
     layers = []
     for layer in range(depth.max()):
-        flat = np.full((len(data), 2 * LINKS), -1, np.int32)
+        flat = np.full((len(links), 2 * LINKS), -1, np.int32)
         for node in np.flatnonzero(depth > layer):
             near = links[node][layer]
             flat[node, :len(near)] = near
         layers.append(flat)
+    return layers, int(np.argmax(depth))
+
+
+def search_graph(data: np.ndarray, layers: list[np.ndarray], entry: int, queries: np.ndarray, k: int) -> np.ndarray:
+    """Positions of about the k best vectors for each query; -1 where fewer exist."""
     out = np.full((len(queries), k), -1, np.int64)
-    entry = int(np.argmax(depth))
     for at in range(0, len(queries), TOGETHER):
         part = queries[at:at + TOGETHER]
         start = np.full((len(part), 1), entry)

@@ -77,6 +77,11 @@ def test_search_finds_nearly_all_nearest(spark, monkeypatch):
     assert hits >= 0.9 * 75 * 20 and found.query_id.nunique() == 75
     few = vectors.where("vec_id < 3")
     assert vector_search.search(vector_search.build_index(few), few).count() == 6
+    short = spark.createDataFrame([(3000, [1.0, 2.0]), (3001, [2.0, 1.0])], "vec_id long, embedding array<float>")
+    mixed = vector_search.search(vector_search.build_index(few.union(short)), few.union(short)).toPandas()
+    assert len(mixed) == 8 and ((mixed.query_id >= 3000) == (mixed.vec_id >= 3000)).all()
+    none = vectors.where("false")
+    assert vector_search.search(vector_search.build_index(none), few).count() == 0
 
 
 def test_blocks_reach_aliases_and_allow_wins(spark):
