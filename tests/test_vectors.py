@@ -53,7 +53,7 @@ def test_knn_blocks_agree_with_brute_force(spark):
                                   "_tid long, features array<double>, label double")
     queries = spark.createDataFrame([(i, q[i].tolist()) for i in range(40)],
                                     "_qid long, features array<double>")
-    got = knn_join(queries, train, 5, block_rows=37, min_cells=9).collect()
+    got = knn_join(queries, train, 5, block_rows=37, min_tasks=9).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r._qid, []).append((r.rank, r._tid, r.distance))
@@ -91,7 +91,7 @@ def test_knn_loses_no_query_across_many_cells(spark):
                                     "_qid long, features array<double>")
     train = spark.createDataFrame([(i, t[i].tolist(), float(i % 2)) for i in range(900)],
                                   "_tid long, features array<double>, label double")
-    got = knn_join(queries.repartition(7), train.repartition(5), 3, block_rows=250, min_cells=12)
+    got = knn_join(queries.repartition(7), train.repartition(5), 3, block_rows=250, min_tasks=12)
     assert got.count() == 2100
     assert got.select("_qid").distinct().count() == 700
 
@@ -105,3 +105,26 @@ def test_approx_knn_recall_and_agreement(spark, sf001):
     row = j.agg(F.avg("recall_at_k").alias("r"),
                 F.avg((F.col("prediction") == F.col("exact")).cast("double")).alias("a")).collect()[0]
     assert row.r >= 0.9 and row.a >= 0.97
+
+
+def test_knn_with_hot_vectors_outliers_and_skipped_cells_equals_brute_force(spark):
+    # Made-up rows: a third are one vector, the rest lie in far-apart clumps with a few outliers.
+    rng = np.random.default_rng(11)
+    clumps = rng.normal(size=(20, 4)) * 30
+    t = np.concatenate([np.tile(clumps[0], (400, 1)), clumps[rng.integers(0, 20, 795)] + rng.normal(size=(795, 4)),
+                        rng.normal(size=(5, 4)) * 1e4])
+    q = np.concatenate([t[:3], t[500:600] + 0.1, t[-5:] + 1.0])
+    train = spark.createDataFrame([(f"t{i:04d}", t[i].tolist(), float(i % 2)) for i in range(len(t))],
+                                  "_tid string, features array<double>, label double")
+    queries = spark.createDataFrame([(i, q[i].tolist()) for i in range(len(q))], "_qid long, features array<double>")
+    for k, n_cells in ((7, None), (7, 200), (90, 40)):
+        found = {}
+        for r in knn_join(queries, train, k, block_rows=150, min_tasks=5, n_cells=n_cells).collect():
+            found.setdefault(r._qid, {})[r.rank] = int(r._tid[1:])
+        for i in range(len(q)):
+            far = np.zeros(len(t))
+            for d in range(4):
+                far += (q[i, d] - t[:, d]) ** 2
+            want = np.lexsort((np.arange(len(t)), np.sqrt(far)))[:k]
+            assert [found[i][r] for r in range(1, k + 1)] == want.tolist()
+    assert knn_join(queries.where("_qid < 0"), train, 3).count() == 0
