@@ -9,8 +9,11 @@ rewrites its own output).
 
 Aggregating jobs publish the complete result of each batch, so readers take
 the newest finished batch folder and no other. The upsert and merge jobs
-publish only the rows that a batch changed; every SNAPSHOT_EVERY batches the
-whole table is written once, and readers go over that copy and later changes.
+publish only the rows that a batch changed. Their state tells which those are,
+so a batch costs the same whatever the published table holds.
+The whole table is written as a snapshot when the batches since the last one
+have grown as large as it, so snapshots cost no more than the batches did, and
+readers go over one snapshot and at most about as much in later batches.
 
 Late rows are never dropped: no watermark is set, so the state keeps every
 group. Groups here are bounded by the data's domain (labels, weekdays, bins,
@@ -21,8 +24,9 @@ is the right setting on a cluster.
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +60,6 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.parquet(source)
 
 
-SNAPSHOT_EVERY = 20
-
-
 def _publish(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
@@ -66,47 +67,72 @@ def _publish(out_dir: str):
 
 
 def _publish_changes(out_dir: str, schema: str, newest: Callable[[DataFrame], DataFrame]):
-    """Write the rows that differ from the published table, and a snapshot of
-    the table now and then. A replayed batch compares with the batches before
-    it, so it writes the same rows again."""
+    """Write the rows that the batch changed, and a snapshot of the table when it
+    is due. A replayed batch looks at the batches before it only,
+    so it writes the same again."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        known = newest(_read_log(spark, out_dir, schema, before=batch_id)).select(*batch.columns)
-        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in batch.columns]
-        changed = batch.alias("new").join(known.alias("old"), same, "left_anti")
-        changed.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-            whole = newest(_read_log(spark, out_dir, schema, before=batch_id + 1))
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        snapshot, later = _log_parts(spark, out_dir, before=batch_id)
+        later = {**later, batch_id: _folder_size(spark, f"{out_dir}/batch={batch_id}")}
+        if len(later) > 1 and sum(later.values()) >= sum(snapshot.values()):
+            whole = newest(_read_log(spark, out_dir, schema, snapshot, later))
             whole.write.mode("overwrite").parquet(f"{out_dir}/snapshot={batch_id}")
     return write
 
 
+def _batch_time() -> Column:
+    """The running micro-batch's time, which is the same for all its rows and
+    when the batch is replayed."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def _run(stream: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str) -> None:
     query = (stream.writeStream.outputMode(mode).foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def _file_system(spark: SparkSession, pattern: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def _finished(spark: SparkSession, out_dir: str, kind: str) -> list[int]:
     """Ids of the finished ``<kind>=<id>`` folders, in order."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{kind}=*/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
-
-
-def _read_log(spark: SparkSession, out_dir: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest snapshot and the changes after it, with the batch id of each row."""
-    current = lambda ids: [i for i in ids if before is None or i < before]
-    snapshots = current(_finished(spark, out_dir, "snapshot"))[-1:]
-    parts = [(f"{out_dir}/snapshot={i}", i) for i in snapshots]
-    parts += [(f"{out_dir}/batch={i}", i) for i in current(_finished(spark, out_dir, "batch"))
-              if not snapshots or i > snapshots[0]]
+    files, path = _file_system(spark, f"{out_dir}/{kind}=*/_SUCCESS")
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(path) or [])
+
+
+def _folder_size(spark: SparkSession, folder: str) -> int:
+    files, path = _file_system(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
+def _log_parts(spark: SparkSession, out_dir: str, before: float = math.inf) -> tuple[dict[int, int], dict[int, int]]:
+    """The newest snapshot and the batches after it, each id with its size in bytes."""
+    snapshot = [i for i in _finished(spark, out_dir, "snapshot") if i < before][-1:]
+    later = [i for i in _finished(spark, out_dir, "batch") if i < before and i > max(snapshot, default=-1)]
+    return ({i: _folder_size(spark, f"{out_dir}/snapshot={i}") for i in snapshot},
+            {i: _folder_size(spark, f"{out_dir}/batch={i}") for i in later})
+
+
+def _read_log(spark: SparkSession, out_dir: str, schema: str, snapshot: Iterable[int],
+              later: Iterable[int]) -> DataFrame:
+    """The rows of a snapshot and of later batches, with the batch id of each row."""
     log = spark.createDataFrame([], f"{schema}, batch long")
-    for path, batch in parts:
-        log = log.unionByName(spark.read.schema(schema).parquet(path).withColumn("batch", F.lit(batch).cast("long")))
+    for kind, ids in (("snapshot", snapshot), ("batch", later)):
+        if paths := [f"{out_dir}/{kind}={i}" for i in ids]:
+            # The folder names give the ids, so any number of batches is one scan.
+            part = spark.read.schema(f"{schema}, {kind} long").option("basePath", out_dir).parquet(*paths)
+            log = log.unionByName(part.withColumnRenamed(kind, "batch"))
     return log
 
 
+def _current(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    return _read_log(spark, out_dir, schema, *_log_parts(spark, out_dir))
+
+
 def latest_complete(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """The newest published complete result (empty before the first batch)."""
     batches = _finished(spark, out_dir, "batch")
@@ -174,11 +200,13 @@ def stream_merge_index_lists(spark: SparkSession, data_dir: str, state_dir: str
     a smaller file name for it arrives; readers keep the smallest."""
     state_dir = state_dir or scratch_path(spark, "stream-merge-lists")
     lines = read_stream(spark, table_source(data_dir, "member_lines"), _LINES_SCHEMA, max_files)
-    firsts = lines.groupBy("line").agg(F.min("file").alias("first_file"))
+    firsts = (lines.withColumn("since", _batch_time()).groupBy("line")
+              .agg(F.min(F.struct(F.col("file").isNull().alias("unnamed"), "file", "since")).alias("first"))
+              .where(F.col("first.since") == _batch_time()).select("line", F.col("first.file").alias("first_file")))
     schema = "line string, first_file string"
     newest = lambda log: log.groupBy("line").agg(F.min("first_file").alias("first_file"))
     _run(firsts, _publish_changes(f"{state_dir}/out", schema, newest), f"{state_dir}/checkpoint", "update")
-    return newest(_read_log(spark, f"{state_dir}/out", schema))
+    return newest(_current(spark, f"{state_dir}/out", schema))
 
 
 def stream_upsert_applications(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -193,14 +221,16 @@ def stream_upsert_applications(spark: SparkSession, data_dir: str, state_dir: st
     state_dir = state_dir or scratch_path(spark, "stream-upsert")
     feed = read_stream(spark, table_source(data_dir, "loan_applications"), FEED_SCHEMA, max_files)
     cols = feed.columns
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]),
-                    version_order(ARRIVAL, "amt_credit", LABEL, cols))
-    current = feed.groupBy(ID).agg(best.alias("row")).select("row.*")
+    # Of equal rows the one that came first stays, so a repeated row changes nothing.
+    best = F.max_by(F.struct(F.struct(*cols).alias("row"), "since"),
+                    F.struct(version_order(ARRIVAL, "amt_credit", LABEL, cols), -F.col("since")))
+    current = (feed.withColumn("since", _batch_time()).groupBy(ID).agg(best.alias("best")).where(F.col("best.since") == _batch_time())
+               .select("best.row.*"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
     newest = lambda log: log.groupBy(ID).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("row")).select("row.*")
     _run(current, _publish_changes(f"{state_dir}/out", schema, newest), f"{state_dir}/checkpoint", "update")
-    return newest(_read_log(spark, f"{state_dir}/out", schema)).select(ID, ARRIVAL, LABEL, "amt_credit")
+    return newest(_current(spark, f"{state_dir}/out", schema)).select(ID, ARRIVAL, LABEL, "amt_credit")
 
 
 STREAM_ARRIVAL_WINDOWS_SQL = """

@@ -117,8 +117,7 @@ def test_single_file_is_ordered(spark, scratch):
         assert f.read().split() == [str(i) for i in range(1000)]
 
 
-def test_merged_list_stream_publishes_changes_only(spark, scratch, monkeypatch):
-    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+def test_merged_list_stream_publishes_changes_only(spark, scratch):
     os.makedirs(f"{scratch}/member_lines.parquet")
 
     def deliver(name, rows):

@@ -1,6 +1,7 @@
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -73,6 +74,12 @@ def test_stream_resumes_without_loss_or_double_count(spark, odd, scratch):
 
 def test_stream_upsert_equals_current(spark, odd, feed_dir, scratch):
     got = jobs.stream_upsert_applications(spark, feed_dir, f"{scratch}/u", max_files=1)
+    # Delivering every row once more changes nothing.
+    shutil.copytree(f"{feed_dir}/loan_applications.parquet", f"{scratch}/again")
+    for name in os.listdir(f"{scratch}/again"):
+        shutil.copy(f"{scratch}/again/{name}", f"{feed_dir}/loan_applications.parquet/again-{name}")
+    got = jobs.stream_upsert_applications(spark, feed_dir, f"{scratch}/u")
+    assert spark.read.parquet(f"{scratch}/u/out/batch=4").count() == 0
     want = app.current_applications(spark, odd)
     _same(got, want.select("sk_id_curr", "received_at", "target", "amt_credit"),
           ["sk_id_curr", "received_at", "target", "amt_credit"])
@@ -86,3 +93,28 @@ def test_stream_merge_lists(spark, odd, scratch):
     assert_matches_sql(got, duck(odd),
                        "SELECT line, min(file) AS first_file FROM member_lines GROUP BY line")
     assert got.count() == mem.merge_index_lists(spark, odd).count()
+
+
+def test_stream_batches_publish_only_changes_and_snapshots_keep_pace(spark, scratch):
+    # Made-up list lines: one large delivery, then small ones that repeat a line and add another.
+    folder = os.path.join(scratch, "member_lines.parquet")
+    os.makedirs(folder)
+
+    def deliver(name, lines):
+        pq.write_table(pa.table({"file": [name] * len(lines), "line_no": list(range(1, len(lines) + 1)),
+                                 "line": lines}), os.path.join(folder, f"{name}.parquet"))
+        return {r.line: r.first_file for r in jobs.stream_merge_index_lists(spark, scratch, f"{scratch}/m").collect()}
+
+    def stored(kind):
+        return {f: spark.read.parquet(f"{scratch}/m/out/{f}").count()
+                for f in os.listdir(f"{scratch}/m/out") if f.startswith(kind)}
+
+    want = {f"101,L{i}": "b" for i in range(5000)}
+    assert deliver("b", list(want)) == want
+    for name in ("c", "a"):
+        want |= {"101,L7": min(name, "b"), f"102,{name}": name}
+        assert deliver(name, ["101,L7", f"102,{name}"]) == want
+    assert sorted(stored("batch").values()) == [1, 2, 5000]
+    assert list(stored("snapshot").values()) == [5001]
+    assert deliver("d", [f"103,L{i}" for i in range(9000)]).keys() == want.keys() | {f"103,L{i}" for i in range(9000)}
+    assert sorted(stored("snapshot").values()) == [5001, 14002]
