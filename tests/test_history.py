@@ -29,3 +29,11 @@ def test_neighbors_explain_the_scored_votes(spark, sf0001):
     if 10 * len(once) == len(found):
         right = sum(int(g.neighbor_target.sum() > 5) == g.target.iloc[0] for g in once)
         assert right / scored.n_test == pytest.approx(scored.accuracy)
+
+
+def test_cleaning_stores_only_the_columns_it_returns(spark, sf0001, monkeypatch):
+    stored = {}
+    keep = lambda df, name: stored.setdefault(name, df)
+    monkeypatch.setattr(history, "materialize", keep)
+    found = history.clean_applications(spark, sf0001)
+    assert all(set(df.columns) <= {*found.columns, "column", "value", "chosen"} for df in stored.values())
