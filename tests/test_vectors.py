@@ -1,7 +1,11 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.operators import neighbors
 from loanlens.operators.neighbors import knn_join, majority_vote
 from loanlens.plans import evaluation as ev
 from loanlens.plans import vectors as vec
@@ -128,3 +132,20 @@ def test_knn_with_hot_vectors_outliers_and_skipped_cells_equals_brute_force(spar
             want = np.lexsort((np.arange(len(t)), np.sqrt(far)))[:k]
             assert [found[i][r] for r in range(1, k + 1)] == want.tolist()
     assert knn_join(queries.where("_qid < 0"), train, 3).count() == 0
+
+
+def test_comparing_many_queries_with_many_cells_takes_little_memory():
+    rng, n_cells = np.random.default_rng(5), 40
+    asked, known = rng.normal(size=(20_000, 15)), rng.normal(size=(2_000, 15))
+    home = lambda x: neighbors._squared_distances(x, known[:n_cells]).argmin(axis=1)
+    cell = home(known)
+    cells = neighbors._Cells(known[:n_cells], np.bincount(cell, minlength=n_cells), 10_000, 10)
+    q = pd.DataFrame({"_qid": np.arange(20_000), "_qf": list(asked), "_home": home(asked), "_limit": np.inf})
+    t = pd.DataFrame({"_tid": np.arange(2_000), "_tf": list(known), "_tlabel": 0.0, "_cell": cell})
+    tracemalloc.start()
+    found = neighbors._cell_kernel(10, cells)(None, q, t)
+    assert tracemalloc.get_traced_memory()[1] < 45 << 20
+    tracemalloc.stop()
+    found = found.sort_values(["_qid", "distance"])["_tid"].to_numpy().reshape(-1, 10)
+    for i in (0, 4_095, 4_096, 19_999):
+        assert list(found[i]) == list(((known - asked[i]) ** 2).sum(axis=1).argsort()[:10])
