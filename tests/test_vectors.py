@@ -149,3 +149,24 @@ def test_comparing_many_queries_with_many_cells_takes_little_memory():
     found = found.sort_values(["_qid", "distance"])["_tid"].to_numpy().reshape(-1, 10)
     for i in (0, 4_095, 4_096, 19_999):
         assert list(found[i]) == list(((known - asked[i]) ** 2).sum(axis=1).argsort()[:10])
+
+
+def test_approximate_search_gives_no_task_all_queries_of_a_cluster(spark, monkeypatch):
+    kernel = neighbors._kernel
+
+    def limited(k):
+        compare = kernel(k)
+
+        def run(key, q, t):
+            if len(q) > 400:
+                raise ValueError(f"{len(q)} queries in one task")
+            return compare(key, q, t)
+        return run
+
+    monkeypatch.setattr(neighbors, "_kernel", limited)
+    features = F.array(*(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1000)) / 10.0 for i in range(3))).alias("features")
+    queries = spark.range(3_000).select(F.col("id").alias("_qid"), features)
+    train = spark.range(5_000, 5_900).select(F.col("id").alias("_tid"), features, F.lit(0.0).alias("label"))
+    columns = ["_qid", "rank", "_tid"]
+    found = neighbors.approx_knn_join(queries, train, 3, n_clusters=2, n_probe=2, block_rows=200).select(columns)
+    assert sorted(found.collect()) == sorted(knn_join(queries, train, 3).select(columns).collect())
