@@ -85,6 +85,15 @@ def test_stream_upsert_equals_current(spark, odd, feed_dir, scratch):
           ["sk_id_curr", "received_at", "target", "amt_credit"])
 
 
+def test_states_that_grow_with_the_feed_are_kept_on_disk(spark, odd, feed_dir, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    jobs.stream_upsert_applications(spark, feed_dir, f"{scratch}/u")
+    with open(f"{scratch}/u/checkpoint/offsets/0") as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert spark.conf.get(setting) == before
+
+
 def test_stream_merge_lists(spark, odd, scratch):
     folder, paths = _split_table(odd, "member_lines", scratch, 3)
     for p in paths:
