@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.plans import evaluation, feed
 from loanlens.sources.lines import read_lines
-from loanlens.sources.records import read_csv_fields
+from loanlens.sources.records import read_csv_fields, read_records
 
 #: Made up for the test: fields that break careless readers.
 FIELDS = ['say "hi"', "a,b", "two\nlines", 'both "x,\n\n"y"', " outer ", "back\\slash", "\\", '"', "Grüße 你好", "", "plain", "tab\there", "end\r\nmark",
@@ -45,6 +45,16 @@ def test_a_file_is_split_without_harming_its_text(spark, scratch, small_ranges):
     assert splits[0] == splits[1]
 
 
+def test_no_task_places_all_records_of_a_file(spark, scratch):
+    write(f"{scratch}/in.csv", [["id", "text"], *([str(i), "two\nlines" if i % 10 == 0 else "one"] for i in range(60_000))])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        tasks = read_records(spark, f"{scratch}/in.csv").where("record not like '%\n%'").groupBy(F.spark_partition_id()).count().toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks["count"].sum() == 54_001 and tasks["count"].max() < 30_000
+
+
 def test_lines_of_a_large_file_are_numbered(spark, scratch, small_ranges):
     lines = [f"line {i} " * (i % 9) for i in range(5000)]
     for name, text in {"a.txt": "\n".join(lines) + "\n", "b.txt": "x\n\ny", "c.txt": ""}.items():
