@@ -1,4 +1,5 @@
 import tracemalloc
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -170,3 +171,19 @@ def test_approximate_search_gives_no_task_all_queries_of_a_cluster(spark, monkey
     columns = ["_qid", "rank", "_tid"]
     found = neighbors.approx_knn_join(queries, train, 3, n_clusters=2, n_probe=2, block_rows=200).select(columns)
     assert sorted(found.collect()) == sorted(knn_join(queries, train, 3).select(columns).collect())
+
+
+def test_many_queries_need_few_copies_of_the_training_rows(spark, monkeypatch):
+    kernel = neighbors._cell_kernel
+
+    def marked(k, cells):
+        compare = kernel(k, cells)
+        return lambda key, q, t: compare(key, q, t).assign(neighbor_label=float(zlib.crc32(repr(key).encode())))
+
+    monkeypatch.setattr(neighbors, "_cell_kernel", marked)
+    features = F.array(*(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1000)) / 10.0 for i in range(3))).alias("features")
+    queries = spark.range(5_000).select(F.col("id").alias("_qid"), features)
+    train = spark.range(5_000, 5_200).select(F.col("id").alias("_tid"), features, F.lit(0.0).alias("label"))
+    found = knn_join(queries, train, 3, block_rows=100, min_tasks=2)
+    n_found, n_tasks = found.agg(F.count(F.lit(1)), F.count_distinct("neighbor_label")).first()
+    assert n_found == 15_000 and n_tasks < 20
